@@ -39,8 +39,16 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def write_per_archive(df: DataFrame, path: str) -> DataFrame:
-    """One partition per source archive; an archive with no rows writes nothing."""
-    return write_table(df.repartition("source_file"), path, ["source_file"])
+    """One partition folder per source archive; an archive with no rows writes nothing.
+
+    Rows are range-partitioned on the archive and then a hash of the whole row, so one large
+    archive (or one very large manager in it) is spread evenly over many tasks and files instead of
+    landing in a single task, while each task still writes to few folders. The hash is
+    deterministic, so a retried task produces the same split.
+    """
+    spread = F.xxhash64(*[F.col(c) for c in df.columns])
+    ordered = df.repartitionByRange("source_file", spread).sortWithinPartitions("source_file")
+    return write_table(ordered, path, ["source_file"])
 
 
 def write_by_year(df: DataFrame, path: str, mode: str = "fresh") -> None:
@@ -49,7 +57,9 @@ def write_by_year(df: DataFrame, path: str, mode: str = "fresh") -> None:
     ``fresh`` replaces every year; ``update`` replaces only the years present in ``df``.
     """
     spark = df.sparkSession
-    ordered = df.repartition("year").sortWithinPartitions("year", "ticker", "date")
+    # Range partitioning on (year, ticker) splits each year over many tasks; the files of a year
+    # then cover consecutive ticker ranges, each sorted by ticker and date.
+    ordered = df.repartitionByRange("year", "ticker").sortWithinPartitions("year", "ticker", "date")
     overwrite_mode = "static" if mode == "fresh" else "dynamic"
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", overwrite_mode)
     try:
