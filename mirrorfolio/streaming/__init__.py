@@ -1,0 +1,7 @@
+"""Streaming jobs: none.
+
+Every stage of the pipeline is a finite batch over landed tables. The behaviours closest to a
+stream (late and amended filings, incremental refresh of the current price year, the keyed
+upsert of the download log) are batch operators in ``operators.filings``, ``operators.prices``
+and ``operators.coverage``, and the jobs in ``plans.jobs`` rerun them idempotently.
+"""
