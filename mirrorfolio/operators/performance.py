@@ -28,10 +28,10 @@ def benchmark_returns(scenarios: DataFrame, benchmark: DataFrame) -> DataFrame:
     prices = benchmark.select("date", "adj_close")
     by_day = Window.partitionBy("scenario_id").orderBy("date")
     whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cum = F.col("adj_close") / F.first("adj_close").over(whole) - 1
+    cum = F.try_divide(F.col("adj_close"), F.first("adj_close").over(whole)) - 1
     return days.join(prices, "date").select(
         "scenario_id", "date",
-        F.coalesce(F.col("adj_close") / F.lag("adj_close").over(by_day) - 1, F.lit(0.0)).alias("spy_daily_return"),
+        F.coalesce(F.try_divide(F.col("adj_close"), F.lag("adj_close").over(by_day)) - 1, F.lit(0.0)).alias("spy_daily_return"),
         cum.alias("spy_cum_return"),
         (F.col("initial_capital") * (1 + cum)).alias("spy_portfolio_value"),
     )
@@ -49,10 +49,10 @@ def rebase_benchmark(strategy: DataFrame, benchmark: DataFrame, scenarios: DataF
     by_day = Window.partitionBy("scenario_id").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     anchor = F.first("benchmark_price", ignorenulls=True).over(by_day)
     return (
-        strategy.select("scenario_id", "date").join(prices, "date", "left")
+        strategy.select("scenario_id", "date").distinct().join(prices, "date", "left")
         .join(F.broadcast(scenarios.select("scenario_id", "initial_capital")), "scenario_id")
         .select("scenario_id", "date", "benchmark_price",
-                (F.col("initial_capital") * F.col("benchmark_price") / anchor).alias("benchmark_value"))
+                F.try_divide(F.col("initial_capital") * F.col("benchmark_price"), anchor).alias("benchmark_value"))
     )
 
 
@@ -62,8 +62,9 @@ def _log_ratio(c, base):
 
 def cumulative_log_returns(strategy: DataFrame, rebased: DataFrame) -> DataFrame:
     """Running log return of the strategy and the rebased benchmark (zero on the first day)."""
-    whole = Window.partitionBy("scenario_id").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    joined = strategy.select("scenario_id", "date", "portfolio_value").join(
+    whole = Window.partitionBy("scenario_id").orderBy("date", "quarter").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    joined = strategy.select("scenario_id", "date", "quarter", "portfolio_value").join(
         rebased.select("scenario_id", "date", "benchmark_value"), ["scenario_id", "date"], "left")
     return joined.select(
         "scenario_id", "date",
@@ -73,28 +74,34 @@ def cumulative_log_returns(strategy: DataFrame, rebased: DataFrame) -> DataFrame
 
 
 def value_series(strategy: DataFrame, rebased: DataFrame) -> DataFrame:
-    """The two value series of each scenario in long form: portfolio and rebased benchmark (non-null)."""
+    """The two value series of each scenario in long form: portfolio and rebased benchmark (non-null).
+
+    ``_seq`` orders rows of one date (the strategy's quarter; overlapping quarters repeat a date).
+    """
     portfolio = strategy.select("scenario_id", F.lit("portfolio").alias("series"), "date",
-                                F.col("portfolio_value").alias("value"))
+                                F.col("portfolio_value").alias("value"), F.col("quarter").alias("_seq"))
     bench = rebased.where(F.col("benchmark_value").isNotNull()).select(
-        "scenario_id", F.lit("benchmark").alias("series"), "date", F.col("benchmark_value").alias("value"))
+        "scenario_id", F.lit("benchmark").alias("series"), "date", F.col("benchmark_value").alias("value"),
+        F.lit(None).cast("date").alias("_seq"))
     return portfolio.unionByName(bench)
 
 
 def drawdown_from_values(strategy: DataFrame, rebased: DataFrame) -> DataFrame:
     """Daily drawdown of each series from its running peak, and the series' maximum drawdown."""
-    running = Window.partitionBy("scenario_id", "series").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = Window.partitionBy("scenario_id", "series").orderBy("date", "_seq").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("scenario_id", "series")
     return (
         value_series(strategy, rebased)
-        .withColumn("drawdown", F.col("value") / F.max("value").over(running) - 1)
+        .withColumn("drawdown", F.try_divide(F.col("value"), F.max("value").over(running)) - 1)
         .withColumn("max_drawdown", F.min("drawdown").over(whole))
+        .drop("_seq")
     )
 
 
 def flag_reporting_dates(strategy: DataFrame) -> DataFrame:
     """Trade days, and period ends: first and last day and the last observed day of a quarter-end month."""
-    by_day = Window.partitionBy("scenario_id").orderBy("date")
+    by_day = Window.partitionBy("scenario_id").orderBy("date", "quarter")
     nxt = F.lead("date").over(by_day)
     prev = F.lag("date").over(by_day)
     quarter_end_month = F.month("date").isin(3, 6, 9, 12)
@@ -113,19 +120,19 @@ def performance_scorecard(strategy: DataFrame, rebased: DataFrame, scenarios: Da
     rate is 3.75% a year over 252 trading days; years are the run's distinct quarters / 4.
     """
     rf = RISK_FREE_RATE / TRADING_DAYS
-    by_day = Window.partitionBy("scenario_id", "series").orderBy("date")
+    by_day = Window.partitionBy("scenario_id", "series").orderBy("date", "_seq")
     running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     quarters = strategy.groupBy("scenario_id").agg(F.countDistinct("quarter").alias("_quarters"))
     s = F.broadcast(scenarios.select("scenario_id", "initial_capital", "cost_rate"))
     daily = (
         value_series(strategy, rebased)
         .withColumn("r", F.try_divide(F.col("value"), F.lag("value").over(by_day)) - 1)
-        .withColumn("_dd", F.col("value") / F.max("value").over(running) - 1)
+        .withColumn("_dd", F.try_divide(F.col("value"), F.max("value").over(running)) - 1)
     )
     r = F.col("r")
     stats = daily.groupBy("scenario_id", "series").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.max_by("value", "date").alias("ending_capital"),
+        F.max_by("value", F.struct("date", "_seq")).alias("ending_capital"),
         F.min("_dd").alias("_mdd"),
         F.count(r).alias("_nr"),
         F.avg(r).alias("_mean"),
@@ -134,7 +141,7 @@ def performance_scorecard(strategy: DataFrame, rebased: DataFrame, scenarios: Da
     ).where(F.col("_n") >= 2)
     starting = F.when(F.col("series") == "portfolio", F.col("initial_capital") * (1 - F.col("cost_rate"))).otherwise(F.col("initial_capital"))
     years = F.when(F.col("_quarters") > 0, F.col("_quarters") / 4.0).otherwise(F.greatest(F.col("_n") / 252.0, F.lit(1e-6)))
-    cagr = (F.pow(F.col("ending_capital") / F.col("starting_capital"), 1 / F.greatest(F.col("_years"), F.lit(1e-6))) - 1) * 100
+    cagr = (F.pow(F.try_divide(F.col("ending_capital"), F.col("starting_capital")), 1 / F.greatest(F.col("_years"), F.lit(1e-6))) - 1) * 100
     excess = F.col("_mean") - rf
     root = F.sqrt(F.lit(float(TRADING_DAYS)))
     moving = F.col("_std").isNull() | (F.col("_std") != 0)
@@ -150,7 +157,7 @@ def performance_scorecard(strategy: DataFrame, rebased: DataFrame, scenarios: Da
         .select(
             "scenario_id", "series", sharpe.alias("sharpe"), sortino.alias("sortino"), cagr.alias("cagr"),
             mdd.alias("max_drawdown"), "starting_capital", "ending_capital",
-            F.when(mdd != 0, cagr / F.abs(mdd)).alias("profit_to_drawdown"),
+            F.when(mdd != 0, F.try_divide(cagr, F.abs(mdd))).alias("profit_to_drawdown"),
         )
     )
 
@@ -182,7 +189,7 @@ def holdings_at_date(strategy: DataFrame, scenarios: DataFrame, picks: DataFrame
     row = F.struct("date", "quarter", "trade_date", "tickers", "portfolio_value", "transaction_cost")
     chosen = (
         strategy.join(F.broadcast(scenarios.select("scenario_id", "end_date")), "scenario_id")
-        .groupBy("scenario_id").agg(F.max_by(row, F.struct(priority.alias("p"), F.col("date"))).alias("_row"))
+        .groupBy("scenario_id").agg(F.max_by(row, F.struct(priority.alias("p"), F.col("date"), F.col("quarter"))).alias("_row"))
     )
     listed = chosen.select(
         "scenario_id",
@@ -212,9 +219,6 @@ def holding_fact_sheet(holdings: DataFrame, snapshot: DataFrame) -> DataFrame:
         "scenario_id", "position", "ticker", *[F.col(f"_s.{c}").alias(c) for c in FACT_SHEET_FIELDS])
 
 
-
-
-
 def fact_sheet_report(sheet: DataFrame) -> DataFrame:
     """Every fact-sheet field as display text (prices and ratios with two decimals, sizes with
     T/B/M/K, yields as percent, epoch seconds as dates, N/A for missing values)."""

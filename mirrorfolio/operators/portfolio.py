@@ -274,8 +274,13 @@ STRATEGY_COLUMNS = ["scenario_id", "date", "quarter", "trade_date", "holding_per
 
 
 def strategy_daily(nav: DataFrame, schedule: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Daily portfolio rows with returns and the quarter's trading figures on its first day."""
-    by_day = Window.partitionBy("scenario_id").orderBy("date")
+    """Daily portfolio rows with returns and the quarter's trading figures on its first day.
+
+    When a quarter's trade date lies after the next quarter's, holding periods overlap and a date
+    can appear once per quarter; rows are then taken in (date, quarter) order, so "previous row"
+    and "first value" are well defined and the result does not depend on partitioning.
+    """
+    by_day = Window.partitionBy("scenario_id").orderBy("date", "quarter")
     whole_run = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     quarter = Window.partitionBy("scenario_id", "quarter")
     prev = F.lag("portfolio_value").over(by_day)

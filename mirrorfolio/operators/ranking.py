@@ -163,7 +163,7 @@ def period_returns(periods: DataFrame, positions: DataFrame, adjusted: DataFrame
     exit_ = quotes.select("ticker_bt", F.col("probe_date").alias("holding_period_end"), F.col("adj_open").alias("exit"))
     priced = (F.col("entry") > 0) & (F.col("exit") > 0) & (F.col("entry_open") > 0)
     priced = F.coalesce(priced, F.lit(False))
-    ret = F.col("exit") / F.col("entry") - 1
+    ret = F.try_divide(F.col("exit"), F.col("entry")) - 1
     per_name = held.join(entry, ["ticker_bt", "holding_period_start"], "left").join(exit_, ["ticker_bt", "holding_period_end"], "left")
     sums = per_name.groupBy(*PERIOD_KEY).agg(
         F.count(F.lit(1)).alias("n_candidate_names"),
@@ -204,7 +204,7 @@ def drawdown_from_returns(returns: DataFrame) -> DataFrame:
     return (
         valid.select("cik", "holding_period_start", "source_periodofreport", "period_return", wealth.alias("wealth"))
         .withColumn("peak", F.max("wealth").over(running))
-        .withColumn("drawdown", F.col("wealth") / F.col("peak") - 1)
+        .withColumn("drawdown", F.try_divide(F.col("wealth"), F.col("peak")) - 1)
     )
 
 

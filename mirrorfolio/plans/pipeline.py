@@ -377,8 +377,8 @@ class Pipeline:
         per_run = daily.groupBy("scenario_id").agg(
             F.count(F.lit(1)).alias("n_days"),
             F.sum("transaction_cost").alias("total_cost"),
-            F.max_by("portfolio_value", "date").alias("final_value"),
-            F.max_by("cum_return", "date").alias("total_return"),
+            F.max_by("portfolio_value", F.struct("date", "quarter")).alias("final_value"),
+            F.max_by("cum_return", F.struct("date", "quarter")).alias("total_return"),
         )
         quarters = self.rebalance_ledger.groupBy("scenario_id").agg(F.count(F.lit(1)).alias("n_quarters"))
         card = self.performance_scorecard_all

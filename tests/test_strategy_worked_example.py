@@ -107,3 +107,19 @@ def test_single_quarter_is_a_failure(spark):
     one = holdings.where("periodofreport = DATE'2020-03-31'")
     failures = run_strategy(scenarios, one, history)["failures"].collect()
     assert failures[0].failure is not None
+
+
+def test_scorecard_of_a_wiped_out_run_does_not_raise(spark):
+    from mirrorfolio.operators import performance
+
+    # a run whose value fell to zero: ratios to a zero peak are empty, not errors
+    strategy = spark.createDataFrame(
+        [(1, D(2020, 5, 18), Q1, 0.0), (1, D(2020, 5, 19), Q1, 0.0), (1, D(2020, 5, 20), Q1, 0.0)],
+        "scenario_id bigint, date date, quarter date, portfolio_value double")
+    rebased = spark.createDataFrame([(1, D(2020, 5, 18), None, None)],
+                                    "scenario_id bigint, date date, benchmark_price double, benchmark_value double")
+    scenarios = spark.createDataFrame([(1, 1000.0, 0.01)], "scenario_id bigint, initial_capital double, cost_rate double")
+    card = performance.performance_scorecard(strategy, rebased, scenarios).collect()
+    assert [r.series for r in card] == ["portfolio"]
+    drawdowns = performance.drawdown_from_values(strategy, rebased).collect()
+    assert all(r.drawdown is None for r in drawdowns)
