@@ -4,7 +4,8 @@ Each query is DuckDB SQL over the landed tables registered as views under their
 texts live in ``reference_sql/*.sql`` beside this module, one file per query, named for what it
 computes. A file may read the result of other reference queries by name; its first line then
 says so (``-- needs: a, b``) and ``reference_queries`` puts those queries in front as common
-table expressions, so every returned text runs on its own.
+table expressions, so every returned text runs on its own. Files whose name starts with ``_``
+hold shared intermediate steps: they can be needed but are not queries themselves.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ def reference_queries() -> dict[str, str]:
     bodies = _bodies()
     out = {}
     for name, body in bodies.items():
+        if name.startswith("_"):
+            continue
         deps = _ordered_needs(name, bodies, [])
         if not deps:
             out[name] = body
