@@ -8,6 +8,7 @@ partition coalescing and skew-join splitting), UTC session time and ANSI semanti
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +69,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a stage that several branches read, with a reliable checkpoint."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut the lineage of a stage that several branches read by writing it once to the shared folder.
+
+    The stage is written as a Parquet table under the checkpoint folder and read back, which
+    computes it a single time (a reliable checkpoint of an unpersisted plan computes it twice),
+    survives executor loss, and gives later stages a columnar input with statistics for
+    adaptive planning.
+    """
+    spark = df.sparkSession
+    folder = ensure_checkpoint_dir(spark).rstrip("/")
+    path = f"{folder}/stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
