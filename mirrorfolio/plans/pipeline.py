@@ -21,6 +21,7 @@ from mirrorfolio.operators import (
     securities, temporal,
 )
 from mirrorfolio.session import apply_settings, materialize
+from mirrorfolio.sources import archives
 from mirrorfolio.sources.landed import Tables
 
 
@@ -36,11 +37,15 @@ class Pipeline:
                  snapshot_as_of: dt.date = fundamentals.SNAPSHOT_AS_OF,
                  backtest_end: dt.date = ranking.BACKTEST_END,
                  min_valid_periods: int = ranking.MIN_VALID_PERIODS,
-                 strict: bool = False):
+                 strict: bool = False,
+                 report_archives: str | None = None):
         apply_settings(spark)
         self.spark = spark
         self.data_dir = data_dir
-        self.tables = Tables(spark, data_dir)
+        # The four report tables come from the landed Parquet tables, or straight from the
+        # quarterly zip archives under ``report_archives`` when that folder is given.
+        overrides = archives.archive_tables(spark, report_archives) if report_archives else None
+        self.tables = Tables(spark, data_dir, overrides)
         self.checkpoint_stages = checkpoint_stages
         self.activity_cutoff = activity_cutoff
         self.breadth_limit = breadth_limit

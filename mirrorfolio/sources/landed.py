@@ -41,13 +41,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Attribute access to the landed tables of one folder: ``Tables(spark, path).quote_bars``."""
+    """Attribute access to the landed tables of one folder: ``Tables(spark, path).quote_bars``.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``overrides`` supplies some tables from elsewhere, for example the four report tables read
+    straight from the bulk archives (``mirrorfolio.sources.archives.archive_tables``).
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.overrides = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in INPUT_TABLES:
             raise AttributeError(name)
+        if name in self.overrides:
+            return self.overrides[name]
         return read_table(self.spark, self.data_dir, name)
