@@ -12,10 +12,19 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mirrorfolio.functions.columns import normalize_ticker
 
 COVERAGE_COLUMNS = ["year", "ticker", "status", "attempts", "rows", "min_date", "max_date", "last_error", "updated_at"]
+# The log's schema, used to read it back from CSV reports written by earlier runs.
+COVERAGE_SCHEMA = T.StructType([
+    T.StructField("year", T.IntegerType()), T.StructField("ticker", T.StringType()),
+    T.StructField("status", T.StringType()), T.StructField("attempts", T.IntegerType()),
+    T.StructField("rows", T.LongType()), T.StructField("min_date", T.DateType()),
+    T.StructField("max_date", T.DateType()), T.StructField("last_error", T.StringType()),
+    T.StructField("updated_at", T.TimestampType()),
+])
 FIRST_YEAR = 2013
 CURRENT_YEAR = 2025
 MAX_ATTEMPTS = 5

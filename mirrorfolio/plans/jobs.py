@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorfolio.operators import portfolio
+from mirrorfolio.operators import coverage, portfolio
 from mirrorfolio.plans.pipeline import Pipeline
 from mirrorfolio.sources import sinks
 
@@ -82,6 +82,14 @@ def coverage_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     return sinks.write_table(p.refresh_coverage_log, _out(out_dir, "coverage_log"))
 
 
+def coverage_report_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The merged download log as a CSV report, read back typed as the next run would read it."""
+    p = Pipeline(spark, data_dir)
+    path = _out(out_dir, "current_coverage_csv")
+    sinks.write_csv(p.upsert_coverage, path)
+    return sinks.read_csv_report(spark, path, coverage.COVERAGE_SCHEMA)
+
+
 def benchmark_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The benchmark series as one table sorted by date; an empty result is an error."""
     p = Pipeline(spark, data_dir)

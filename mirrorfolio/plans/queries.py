@@ -6,9 +6,12 @@ live in ``mirrorfolio.plans.jobs``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mirrorfolio.plans.pipeline import Pipeline
+from mirrorfolio.session import ensure_checkpoint_dir
 
 
 def parse_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +128,16 @@ def upsert_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.upsert_coverage
 
 
+def coverage_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged download log written as a CSV report and read back, as runs keep it between loads.
+
+    The report goes to a fresh folder under the session's checkpoint folder.
+    """
+    from mirrorfolio.plans.jobs import coverage_report_job
+    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/reports-{uuid.uuid4().hex}"
+    return coverage_report_job(spark, data_dir, folder)
+
+
 def normalize_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join-key form of every raw ticker spelling."""
     p = Pipeline(spark, data_dir)

@@ -103,11 +103,39 @@ def write_sorted_extract(df: DataFrame, path: str, keys: list[str], single_file:
     return write_table(ordered, path)
 
 
+# Timestamps in CSV reports keep microseconds and the offset, so a report reads back exactly.
+CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """A CSV report with a header; arrays and structs become JSON text."""
     cols = [F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType))
             else F.col(f.name) for f in df.schema.fields]
-    writer = df.select(*cols).write.mode("overwrite").option("header", True)
+    writer = (df.select(*cols).write.mode("overwrite").option("header", True)
+              .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
+
+
+def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A CSV report read back with the given schema, matching header names without case.
+
+    Columns of ``schema`` that the files lack (a report written by an older run) come back as
+    typed nulls; extra columns in the files are ignored. Values are read as text and cast on the
+    JVM side, so a malformed value becomes null instead of failing the read.
+    """
+    raw = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False).csv(path))
+    present = {c.strip().lower(): c for c in raw.columns}
+    out = []
+    for field in schema.fields:
+        source = present.get(field.name.lower())
+        if source is None:
+            out.append(F.lit(None).cast(field.dataType).alias(field.name))
+        elif isinstance(field.dataType, T.StringType):
+            out.append(F.col(f"`{source}`").alias(field.name))
+        else:
+            out.append(F.expr(f"try_cast(`{source}` AS {field.dataType.simpleString()})").alias(field.name))
+    return raw.select(*out)

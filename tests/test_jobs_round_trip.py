@@ -63,3 +63,29 @@ def test_cohort_extracts_hold_the_reported_rows(spark, small, tmp_path):
         assert holdings.count() == row.holding_rows
         assert prices.count() == row.price_rows
         assert holdings.select(F.countDistinct("cik")).first()[0] == row.managers
+
+
+def test_coverage_report_reads_back_exactly(spark, small, tmp_path):
+    back = jobs.coverage_report_job(spark, small, str(tmp_path))
+    current = q.upsert_coverage(spark, small)
+    assert back.schema == current.schema
+    assert _same_rows(back, current)
+
+
+def test_coverage_report_of_an_older_run_gets_null_columns(spark, tmp_path):
+    from mirrorfolio.operators.coverage import COVERAGE_SCHEMA
+    from mirrorfolio.sources.sinks import read_csv_report
+
+    # A made-up report from a run that did not record errors or row counts, with a stray column.
+    path = tmp_path / "old_report"
+    path.mkdir()
+    (path / "part-0.csv").write_text(
+        "Year,TICKER,status,attempts,min_date,max_date,updated_at,note\n"
+        "2024, abc,ok,2,2024-01-02,2024-12-31,2025-01-03T04:05:06.123456Z,x\n"
+        "2025,XYZ,retry,bad,,,2026-01-05T00:00:00.000000Z,\n"
+    )
+    rows = sorted(read_csv_report(spark, str(path), COVERAGE_SCHEMA).collect(), key=lambda r: r.year)
+    assert [f.name for f in COVERAGE_SCHEMA.fields] == list(rows[0].asDict())
+    assert rows[0].ticker == " abc" and rows[0].rows is None and rows[0].last_error is None
+    assert rows[0].updated_at.microsecond == 123456 and str(rows[0].min_date) == "2024-01-02"
+    assert rows[1].attempts is None and rows[1].min_date is None and rows[1].status == "retry"
