@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from mirrorfolio.operators import coverage, portfolio
 from mirrorfolio.plans.pipeline import Pipeline
 from mirrorfolio.sources import sinks
+from mirrorfolio.sources.stages import scan_price_history, scan_screened_holdings
 
 DEFAULT_START = dt.date(2013, 8, 16)
 DEFAULT_END = dt.date(2026, 3, 31)
@@ -114,6 +115,23 @@ def rank_managers_job(spark: SparkSession, data_dir: str, out_dir: str, k: int =
     return p.top_of_leaderboard(k)
 
 
+def rank_managers_from_stages_job(spark: SparkSession, data_dir: str, screened_path: str, prices_path: str,
+                                  out_dir: str, k: int = 20) -> DataFrame:
+    """Rank the managers from files earlier jobs wrote: screened holdings and the price dataset.
+
+    The files are conformed to the columns the ranking needs (case-insensitive spellings, typed),
+    then the same reports as ``rank_managers_job`` are written.
+    """
+    stages = {"screened_holdings": scan_screened_holdings(spark, screened_path),
+              "price_history": scan_price_history(spark, prices_path)}
+    p = Pipeline(spark, data_dir, stages=stages)
+    sinks.write_csv(p.period_returns, _out(out_dir, "period_returns"))
+    sinks.write_csv(p.manager_performance, _out(out_dir, "manager_summary"))
+    sinks.write_csv(p.manager_leaderboard, _out(out_dir, "manager_leaderboard"))
+    sinks.write_csv(p.universe_diagnostics, _out(out_dir, "universe_diagnostics"))
+    return p.top_of_leaderboard(k)
+
+
 def cohort_extracts_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write holdings and prices of each cohort as ordered extracts; returns their sizes."""
     p = Pipeline(spark, data_dir)

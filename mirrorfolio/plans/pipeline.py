@@ -38,7 +38,8 @@ class Pipeline:
                  backtest_end: dt.date = ranking.BACKTEST_END,
                  min_valid_periods: int = ranking.MIN_VALID_PERIODS,
                  strict: bool = False,
-                 report_archives: str | None = None):
+                 report_archives: str | None = None,
+                 stages: dict[str, DataFrame] | None = None):
         apply_settings(spark)
         self.spark = spark
         self.data_dir = data_dir
@@ -56,6 +57,12 @@ class Pipeline:
         self.backtest_end = backtest_end
         self.min_valid_periods = min_valid_periods
         self.strict = strict
+        # Stages given as tables (for example read back from files an earlier job wrote) stand in
+        # for the computed ones; every later stage is built from them.
+        for name, df in (stages or {}).items():
+            if not isinstance(getattr(type(self), name, None), cached_property):
+                raise ValueError(f"unknown stage {name!r}")
+            self.__dict__[name] = df
 
     def _stage(self, df: DataFrame) -> DataFrame:
         return materialize(df) if self.checkpoint_stages else df

@@ -30,12 +30,15 @@ PRICE_SCHEMA = T.StructType([
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite a Parquet table and return it read back."""
+    """Overwrite a Parquet table and return it read back.
+
+    The read uses the written schema, so a stage with no rows (no part files) reads back empty.
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_per_archive(df: DataFrame, path: str) -> DataFrame:
