@@ -11,10 +11,10 @@ identifier-mapping responses and daily quotes into:
 Layout
 ------
 ``functions``   column expressions (ticker normalisation, date parsing, number sanitising, display text)
-``sources``     readers of the landed tables and the writers of stage tables
+``sources``     readers of the landed tables, the zip archives and stage files; writers of stage tables
 ``operators``   ``DataFrame -> DataFrame`` building blocks, grouped by domain
 ``plans``       whole jobs that read a table folder, compose operators and return or write results
-``streaming``   incremental ingestion of newly landed quote files
+``streaming``   empty: every stage is a finite batch (see its module docstring)
 """
 
 __all__ = ["session"]
