@@ -29,7 +29,9 @@ FEWER_THAN_TWO_QUARTERS = "fewer than two quarters to trade"
 NO_START_DAY = "no trading day on or after the start date"
 NO_QUARTER_IN_RANGE = "no quarter trades within the date range"
 NO_OPEN_ON_TRADE_DATE = "no adjusted open on a trade date"
-CAPITAL_WIPED_OUT = "capital wiped out by trading costs"
+# Capital after a rebalance at or below zero: trading costs exceed what the drifted portfolio is
+# worth, which includes a quarter where no held name has a valid open on the new trade date.
+CAPITAL_WIPED_OUT = "capital at or below zero after rebalancing"
 
 
 class StrategyRunError(ValueError):
