@@ -48,6 +48,16 @@ def snap_to_trading_day(probes: DataFrame, calendar: DataFrame, n: int = 1) -> D
     )
 
 
+def _probed_bars(bars: DataFrame, probes: DataFrame) -> DataFrame:
+    """Bars of the keys that are probed at all, before they are shuffled for the per-key window.
+
+    A strategy probes only its picked tickers, a small part of a price history that covers every
+    listed ticker; the semi-join against the distinct probed keys (small, so adaptive execution
+    broadcasts it) keeps the other tickers' bars out of the shuffle.
+    """
+    return bars.join(probes.select("_key").distinct(), "_key", "left_semi")
+
+
 def asof_forward(probes: DataFrame, bars: DataFrame, key: str, probe_date: str, bar_date: str,
                  fields: list[str]) -> DataFrame:
     """For each distinct (key, probe_date), the bar of the same key with the smallest date on or after it.
@@ -57,8 +67,8 @@ def asof_forward(probes: DataFrame, bars: DataFrame, key: str, probe_date: str,
     """
     p = probes.select(F.col(key).alias("_key"), F.col(probe_date).alias("_date")).where(
         F.col("_key").isNotNull() & F.col("_date").isNotNull()).distinct()
-    b = bars.select(F.col(key).alias("_key"), F.col(bar_date).alias("_date"),
-                    F.struct(F.col(bar_date).alias(bar_date), *fields).alias("_bar"))
+    b = _probed_bars(bars.select(F.col(key).alias("_key"), F.col(bar_date).alias("_date"),
+                                 F.struct(F.col(bar_date).alias(bar_date), *fields).alias("_bar")), p)
     rows = p.select("_key", "_date", F.lit(0).alias("_is_bar"), F.lit(None).cast(b.schema["_bar"].dataType).alias("_bar")) \
         .unionByName(b.select("_key", "_date", F.lit(1).alias("_is_bar"), "_bar"))
     w = (Window.partitionBy("_key").orderBy(F.col("_date").desc(), F.col("_is_bar").desc())
@@ -79,8 +89,8 @@ def asof_backward(probes: DataFrame, bars: DataFrame, key: str, probe_date: str,
     """
     p = probes.select(F.col(key).alias("_key"), F.col(probe_date).alias("_date")).where(
         F.col("_key").isNotNull() & F.col("_date").isNotNull()).distinct()
-    b = bars.where(F.col(value).isNotNull()).select(F.col(key).alias("_key"), F.col(bar_date).alias("_date"),
-                                                    F.col(value).alias("_v"))
+    b = _probed_bars(bars.where(F.col(value).isNotNull()).select(F.col(key).alias("_key"), F.col(bar_date).alias("_date"),
+                                                                 F.col(value).alias("_v")), p)
     rows = p.select("_key", "_date", F.lit(0).alias("_is_bar"), F.lit(None).cast(b.schema["_v"].dataType).alias("_v")) \
         .unionByName(b.select("_key", "_date", F.lit(1).alias("_is_bar"), "_v"))
     w = (Window.partitionBy("_key").orderBy(F.col("_date").asc(), F.col("_is_bar").desc())
