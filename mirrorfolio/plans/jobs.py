@@ -31,12 +31,14 @@ def _out(root: str, name: str) -> str:
 
 
 # ---- holdings ---------------------------------------------------------------------------------
-def clean_filings_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def clean_filings_job(spark: SparkSession, data_dir: str, out_dir: str, report_archives: str | None = None) -> DataFrame:
     """Raw report tables of every archive to clean holdings, one Parquet partition per archive.
 
-    Archives without clean rows produce no partition.
+    The report tables are the landed ones in ``data_dir``, or are read straight from the
+    quarterly zip archives under ``report_archives``. Archives without clean rows produce no
+    partition.
     """
-    p = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, report_archives=report_archives)
     return sinks.write_per_archive(p.clean_holdings, _out(out_dir, "clean_holdings"))
 
 

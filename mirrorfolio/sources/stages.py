@@ -122,7 +122,7 @@ def scan_price_history(spark: SparkSession, path: str) -> DataFrame:
 def scan_prices(spark: SparkSession, path: str) -> DataFrame:
     """Typed bars with the adjusted open ``open * adj_close / close`` (null when close is 0 or null).
 
-    No validity filter: bars with bad prices stay, for the caller to judge.
+    No validity filter: bars with bad prices stay, for the caller to filter.
     """
     bars = scan_price_history(spark, path)
     return bars.select("date", "ticker", "adj_close", "open",
