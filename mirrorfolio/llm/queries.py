@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorfolio.llm import decontamination, mixing, near_duplicates, sharding, toxicity
+from mirrorfolio.llm import decontamination, mixing, near_duplicates, neighbours, page_text, pii, secrets, sharding, toxicity, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -46,3 +46,35 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of each document, from a network trained on the labelled ones."""
     docs = _table(spark, folder, "documents")
     return toxicity.score_documents(docs, toxicity.train_on(docs, _table(spark, folder, "labels")))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document, as digests and spans."""
+    docs = _table(spark, folder, "documents")
+    return pii.find_personal_data(docs, pii.learn(docs))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document, as digests and spans."""
+    return secrets.find_secrets(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+#: (verdict, host, path) of address rules; a rule holds for its host and all subdomains.
+URL_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address passes the rules and the address classifier."""
+    pages = _table(spark, folder, "pages")
+    return url_filter.filter_urls(pages, URL_RULES, url_filter.UrlClassifier.fit(url_filter.labelled_by_host_words(pages)))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return page_text.extract_text(_table(spark, folder, "pages"), page_text.trained_labeller())
