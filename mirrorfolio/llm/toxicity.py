@@ -185,9 +185,12 @@ class ToxicityModel:
 
         The network sees each half of the texts through the evidence of the other half, so it
         learns how far to trust that evidence. Training begins with the window of the strongest
-        evidence of each text, and goes on with the window that the network finds worst.
+        evidence of each text, and goes on with the window that the network finds worst. Without
+        labels of both classes every text is taken for the one that there is, or for clean.
         """
         words, toxic = Words(texts), np.array(toxic, np.float32)
+        if len(set(toxic.tolist())) < 2:
+            return cls(Evidence(words, toxic, np.arange(len(texts))), GatedNetwork(len(_PIECES) + 1), (0.0, 30.0 if toxic.any() else -30.0))
         half = np.random.default_rng(seed).random(len(texts)) < 0.5
         owner = np.repeat(half, np.diff(words.first))
         vectors = np.where(
