@@ -112,28 +112,39 @@ class Evidence:
 
     def __init__(self, words: Words, toxic: np.ndarray, docs: np.ndarray):
         """Counts each piece once a document, over the documents ``docs`` of ``words``."""
-        owner = np.repeat(np.arange(len(toxic)), np.diff(words.first))
-        use = np.isin(owner, docs)
+        n_bad = toxic[docs].sum()
+        n_good = len(docs) - n_bad
         self.tables = []
-        for codes in self._pieces(words):
-            code, place = np.unique(codes[use], return_inverse=True)
-            place = np.unique(place * len(toxic) + owner[use])
-            bad = np.bincount((place // len(toxic))[toxic[place % len(toxic)] > 0], minlength=len(code))
-            good = np.bincount(place // len(toxic), minlength=len(code)) - bad
-            n_bad, n_good = toxic[docs].sum(), len(docs) - toxic[docs].sum()
+        for piece in range(len(_PIECES) + 1):
+            codes = self._piece(words, piece)
+            seen = [np.unique(codes[words.first[k] : words.first[k + 1]]) for k in docs]
+            bad, good = (np.concatenate([codes[:0], *(s for s, k in zip(seen, docs) if (toxic[k] > 0) == kind)]) for kind in (True, False))
+            del codes, seen
+            code, n = np.unique(np.concatenate([bad, good]), return_counts=True)
+            code = code[n >= 3]
+            bad, good = (np.bincount(place, minlength=len(code)) for place in (CodeIndex(code).places(bad)[1], CodeIndex(code).places(good)[1]))
             odds = np.log((bad + 0.5) / (n_bad + 1)) - np.log((good + 0.5) / (n_good + 1))
-            telling = (np.abs(odds) > 1.5) & (bad + good >= 3)
+            telling = np.abs(odds) > 1.5
             self.tables.append((CodeIndex(code[telling]), (odds[telling] / 4).astype(np.float32)))
 
     @staticmethod
-    def _pieces(words: Words) -> list[np.ndarray]:
-        return [words.codes, *(getattr(words, side)(size) for side, size in _PIECES)]
-
-    def vectors(self, words: Words) -> np.ndarray:
-        """One row of numbers for each word, zeros for words that tell nothing."""
-        out = np.zeros((len(words.codes), len(self.tables)), np.float32)
-        for k, (codes, (index, odds)) in enumerate(zip(self._pieces(words), self.tables)):
-            at, place = index.places(codes)
+    def _piece(words: Words, piece: int) -> np.ndarray:
+        """Codes of the words themselves, or of one of the _PIECES of each."""
+        if piece == 0:
+            return words.codes
+        side, size = _PIECES[piece - 1]
+        return getattr(words, side)(size)
+
+    def vectors(self, words: Words, out: np.ndarray | None = None, rows: np.ndarray | None = None) -> np.ndarray:
+        """One row of numbers for each word, zeros for words that tell nothing.
+
+        With ``out`` and ``rows``, fills those rows of ``out`` only.
+        """
+        out = np.zeros((len(words.codes), len(self.tables)), np.float32) if out is None else out
+        for k, (index, odds) in enumerate(self.tables):
+            at, place = index.places(self._piece(words, k))
+            if rows is not None:
+                at, place = at[rows[at]], place[rows[at]]
             out[at, k] = odds[place]
         return out
 
@@ -192,19 +203,20 @@ class ToxicityModel:
         if len(set(toxic.tolist())) < 2:
             return cls(Evidence(words, toxic, np.arange(len(texts))), GatedNetwork(len(_PIECES) + 1), (0.0, 30.0 if toxic.any() else -30.0))
         half = np.random.default_rng(seed).random(len(texts)) < 0.5
-        owner = np.repeat(half, np.diff(words.first))
-        vectors = np.where(
-            owner[:, None], Evidence(words, toxic, np.flatnonzero(~half)).vectors(words), Evidence(words, toxic, np.flatnonzero(half)).vectors(words)
-        ).astype(np.float32)
+        vectors = np.zeros((len(words.codes), len(_PIECES) + 1), np.float32)
+        for own in (half, ~half):
+            Evidence(words, toxic, np.flatnonzero(~own)).vectors(words, vectors, np.repeat(own, np.diff(words.first)))
         model = cls(Evidence(words, toxic, np.arange(len(texts))), GatedNetwork(vectors.shape[1], seed=seed), (1.0, 0.0))
-        who, start, size = windows(words.first)
+        first = words.first
+        del words
+        who, start, size = windows(first)
         told = np.r_[0, np.cumsum(vectors.sum(axis=1))]
         order = np.lexsort((told[start] - told[start + size], who))
         best = order[np.unique(who[order], return_index=True)[1]]
         start, size = start[best], size[best]
         for turn, steps in enumerate((200, 100, 100)):
             model.network.train(*_gather(vectors, start, size), toxic, steps, seed + turn)
-            logits, start, size = model._worst(vectors, words.first)
+            logits, start, size = model._worst(vectors, first)
         a, b = 1.0, 0.0
         for _ in range(200):  # logistic fit of the label to a text's worst window
             error = _sigmoid(a * logits + b) - toxic
