@@ -14,7 +14,6 @@ Layout
 ``sources``     readers of the landed tables, the zip archives and stage files; writers of stage tables
 ``operators``   ``DataFrame -> DataFrame`` building blocks, grouped by domain
 ``plans``       whole jobs that read a table folder, compose operators and return or write results
-``streaming``   empty: every stage is a finite batch (see its module docstring)
 """
 
 __all__ = ["session"]

@@ -15,7 +15,8 @@ def col_of(c: str | Column) -> Column:
 
 def parse_report_date(c: str | Column) -> Column:
     """Parse day-MON-year text to a date; blank, N/A, impossible and other formats give null."""
-    return F.try_to_date(col_of(c), REPORT_DATE_FORMAT)
+    text = col_of(c)
+    return F.try_to_date(F.when(text.rlike("^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$"), text), REPORT_DATE_FORMAT)
 
 
 def strip_ws(c: str | Column) -> Column:
@@ -44,6 +45,12 @@ def clean_upper(c: str | Column) -> Column:
     return F.when(s != "", s)
 
 
+def decimal_number(c: str | Column) -> Column:
+    """Text in decimal or scientific notation as a double; any other text (``12d``, ``0x1p3``) is null."""
+    text = F.trim(col_of(c))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text).try_cast("double")
+
+
 def finite_or_null(c: str | Column) -> Column:
     """A double with NaN and infinities turned into null."""
     x = col_of(c).cast("double")

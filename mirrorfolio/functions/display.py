@@ -69,7 +69,7 @@ def percent_text(c) -> Column:
 def epoch_date_text(c) -> Column:
     """Epoch seconds as YYYY-MM-DD (UTC); unknown (year 1971 or earlier) gives N/A."""
     x = col_of(c)
-    in_range = F.abs(x) < 1e11
+    in_range = F.abs(x) < 9.2e12  # what a timestamp can hold
     ts = F.timestamp_seconds(F.when(in_range, x))
     text = F.when(in_range & (F.year(ts) > 1971), F.date_format(ts, "yyyy-MM-dd"))
     return F.coalesce(text, F.lit(NOT_AVAILABLE))

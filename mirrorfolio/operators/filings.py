@@ -127,6 +127,41 @@ def clean_holdings(submissions: DataFrame, covers: DataFrame, summaries: DataFra
     )
 
 
+def judged_lines(submissions: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every raw holding line with its archive and the first cleaning rule it fails (``kept`` if none).
+
+    A line without a submission has no archive.
+    """
+    parsed = parse_submissions(submissions)
+    chosen = chosen_filings(parsed).select("accession_number", "timely")
+    filings = (
+        submissions.select("accession_number", "source_file", "submissiontype", "cik")
+        .join(parsed.select("accession_number", "periodofreport"), "accession_number", "left")
+        .join(chosen, "accession_number", "left")
+        .withColumn("known", F.lit(True))
+    )
+    fails = lambda test: ~F.coalesce(test, F.lit(False))
+    reason = (
+        F.when(F.col("known").isNull(), "no_submission")
+        .when(fails(F.col("submissiontype").isin(*HOLDINGS_REPORT_TYPES)), "wrong_type")
+        .when(F.col("cik").isNull() | F.col("periodofreport").isNull(), "no_key")
+        .when(F.col("timely").isNull(), "superseded")
+        .when(~F.col("timely"), "untimely")
+        .when(fails(F.col("sshprnamttype") == "SH"), "not_shares")
+        .when(F.col("putcall").isNotNull(), "option")
+        .when(fails(F.col("titleofclass") == "COM"), "not_common")
+        .when(fails(F.col("investmentdiscretion") == "SOLE"), "not_sole")
+        .when(fails(F.col("cusip") != "000000000"), "no_cusip")
+        .otherwise("kept")
+    )
+    return lines.join(filings, "accession_number", "left").select(*lines.columns, "source_file", reason.alias("reason"))
+
+
+def cleaning_audit(judged: DataFrame) -> DataFrame:
+    """Lines and filings per archive and reason; the lines of all rows add up to the raw lines."""
+    return judged.groupBy("source_file", "reason").agg(F.count(F.lit(1)).alias("n_lines"), F.countDistinct("accession_number").alias("n_filings"))
+
+
 def latest_filing_per_quarter(clean: DataFrame) -> DataFrame:
     """One record per archive, manager and period: each field's last non-null value by filing date."""
     def last_known(c: str):

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorfolio.functions.columns import finite_or_null, normalize_ticker
+from mirrorfolio.functions.columns import decimal_number, finite_or_null, normalize_ticker
 
 # Landed fundamentals keys and the snapshot column each one becomes, in output order.
 FUNDAMENTAL_FIELDS = [
@@ -39,7 +39,7 @@ def sanitize_fundamentals(fundamentals: DataFrame, keep_fetched_at: bool = False
     absent keys, nulls, NaN, infinities and any other text become null.
     """
     bag = F.from_json(F.col("payload"), "map<string,string>")
-    numbers = [finite_or_null(F.try_element_at(bag, F.lit(key)).try_cast("double")).alias(name)
+    numbers = [finite_or_null(decimal_number(F.try_element_at(bag, F.lit(key)))).alias(name)
                for key, name in FUNDAMENTAL_FIELDS]
     stamp = ["fetched_at"] if keep_fetched_at else []
     return fundamentals.select(

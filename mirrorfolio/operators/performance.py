@@ -147,8 +147,7 @@ def performance_scorecard(strategy: DataFrame, rebased: DataFrame, scenarios: Da
     moving = F.col("_std").isNull() | (F.col("_std") != 0)
     down = F.sqrt(F.col("_down_sq"))
     sharpe = F.when(moving, excess / F.col("_std") * root).otherwise(0.0)
-    sortino = F.when(moving & down.isNotNull() & (down != 0), excess / down * root).when(
-        F.col("_std").isNull(), F.lit(None)).otherwise(0.0)
+    sortino = F.when(down > 0, excess / down * root).otherwise(0.0)
     mdd = F.col("_mdd") * 100
     return (
         stats.join(quarters, "scenario_id", "left").join(s, "scenario_id")

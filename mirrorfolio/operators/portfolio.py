@@ -27,7 +27,7 @@ from mirrorfolio.operators.temporal import asof_backward
 
 FEWER_THAN_TWO_QUARTERS = "fewer than two quarters to trade"
 NO_START_DAY = "no trading day on or after the start date"
-NO_QUARTER_IN_RANGE = "no quarter trades within the date range"
+NO_QUARTER_IN_RANGE = "no quarter left to trade within the date range"
 NO_OPEN_ON_TRADE_DATE = "no adjusted open on a trade date"
 # Capital after a rebalance at or below zero: trading costs exceed what the drifted portfolio is
 # worth, which includes a quarter where no held name has a valid open on the new trade date.
@@ -77,33 +77,40 @@ def forward_fill_prices(picks: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def schedule_candidates(scenarios: DataFrame, picks: DataFrame, history: DataFrame) -> DataFrame:
-    """All picked quarters per scenario with their trade date after moving the straddling quarter to
-    the start, before any clipping; carries the per-scenario failure reason, if any."""
+    """Per scenario, the quarters that may trade, in the order of their trade dates, before clipping
+    at the end date; carries the per-scenario failure reason, if any.
+
+    A quarter trades on the earliest trade date of its picks. A quarter that a later one trades
+    before is left out, so trade dates never run backwards. Of the quarters that trade before the
+    start only the latest stays, moved to the first day with a bar of any pick from the start on.
+    """
     quarters = picks.groupBy("scenario_id", F.col("periodofreport").alias("quarter")).agg(
-        F.min_by("trade_date", "ticker").alias("_td"),
+        F.min("trade_date").alias("_td"),
         F.sort_array(F.collect_list("ticker")).alias("tickers"),
         F.count(F.lit(1)).cast("int").alias("n_names"),
     )
-    s = F.broadcast(scenarios.select("scenario_id", "start_date", "end_date"))
-    tickers = picks.select("scenario_id", "ticker").distinct()
+    s = scenarios.select("scenario_id", "start_date", "end_date")
+    tickers = picks.select("scenario_id", "ticker").distinct().join(s, "scenario_id")
     snapped = (
-        tickers.join(history.select("ticker", "date"), "ticker").join(s, "scenario_id")
+        tickers.join(history.select("ticker", "date"), "ticker")
         .where(F.col("date") >= F.col("start_date"))
         .groupBy("scenario_id").agg(F.min("date").alias("_snapped"))
     )
     whole = Window.partitionBy("scenario_id")
-    q = (
-        quarters.join(s, "scenario_id").join(snapped, "scenario_id", "left")
-        .withColumn("_n_quarters", F.count(F.lit(1)).over(whole))
-        .withColumn("_last_before", F.max(F.when(F.col("_td") < F.col("start_date"), F.col("quarter"))).over(whole))
-    )
+    later = whole.orderBy("quarter").rowsBetween(1, Window.unboundedFollowing)
+    before_start = F.col("_td") < F.col("start_date")
     failure = (
         F.when(F.col("_n_quarters") < 2, F.lit(FEWER_THAN_TWO_QUARTERS))
         .when(F.col("_last_before").isNotNull() & F.col("_snapped").isNull(), F.lit(NO_START_DAY))
     )
     return (
-        q.where(F.col("_last_before").isNull() | (F.col("quarter") >= F.col("_last_before")))
-        .withColumn("trade_date", F.when(F.col("quarter") == F.col("_last_before"), F.col("_snapped")).otherwise(F.col("_td")))
+        quarters.join(s, "scenario_id").join(snapped, "scenario_id", "left")
+        .withColumn("_n_quarters", F.count(F.lit(1)).over(whole))
+        .withColumn("_next_td", F.min("_td").over(later))
+        .where(F.col("_next_td").isNull() | (F.col("_td") <= F.col("_next_td")))
+        .withColumn("_last_before", F.max(F.when(before_start, F.col("quarter"))).over(whole))
+        .where(~before_start | (F.col("quarter") == F.col("_last_before")))
+        .withColumn("trade_date", F.when(before_start, F.col("_snapped")).otherwise(F.col("_td")))
         .withColumn("failure", failure)
         .select("scenario_id", "quarter", "trade_date", "tickers", "n_names", "start_date", "end_date", "failure")
     )
@@ -210,7 +217,7 @@ def rebalance_ledger(scenarios: DataFrame, schedule: DataFrame, members: DataFra
         F.sum(gap).alias("u"),
         F.count_if(F.col("in_curr") & ~_valid("curr_open")).cast("int").alias("n_unpriced"),
     )
-    open_days = daily.where(F.col("adj_open").isNotNull()).select("scenario_id", F.col("date").alias("trade_date")).distinct() \
+    open_days = daily.where(_valid("adj_open")).select("scenario_id", F.col("date").alias("trade_date")).distinct() \
         .withColumn("_has_open", F.lit(True))
     s = F.broadcast(scenarios.select("scenario_id", "initial_capital", "cost_rate"))
     ordered = Window.partitionBy("scenario_id").orderBy("quarter")
@@ -276,12 +283,7 @@ STRATEGY_COLUMNS = ["scenario_id", "date", "quarter", "trade_date", "holding_per
 
 
 def strategy_daily(nav: DataFrame, schedule: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Daily portfolio rows with returns and the quarter's trading figures on its first day.
-
-    When a quarter's trade date lies after the next quarter's, holding periods overlap and a date
-    can appear once per quarter; rows are then taken in (date, quarter) order, so "previous row"
-    and "first value" are well defined and the result does not depend on partitioning.
-    """
+    """Daily portfolio rows with returns and the quarter's trading figures on its first day."""
     by_day = Window.partitionBy("scenario_id").orderBy("date", "quarter")
     whole_run = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     quarter = Window.partitionBy("scenario_id", "quarter")

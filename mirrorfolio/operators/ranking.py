@@ -18,6 +18,7 @@ from mirrorfolio.operators.temporal import asof_forward, calendar_lookup
 
 FIRST_RANKING_YEAR = 2013
 BACKTEST_END = dt.date(2026, 3, 31)
+MIN_COVERAGE = 0.80  # priced share of a holding period, for rankings that leave out the rest
 MIN_VALID_PERIODS = 4
 MIN_PRICED_WEIGHT = 0.80
 FILING_KEY = ["cik", "periodofreport", "filing_date"]
@@ -262,3 +263,15 @@ def manager_leaderboard(performance: DataFrame, min_periods: int = MIN_VALID_PER
         .withColumn("rank", F.row_number().over(order).cast("bigint"))
         .select(*LEADERBOARD_COLUMNS)
     )
+
+
+def coverage_filtered_ranking(returns: DataFrame, unfiltered: DataFrame, filtered: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
+    """Each ranked manager's place with and without its thinly priced periods.
+
+    ``filtered`` is the leaderboard over the periods priced to ``min_coverage`` at least; a manager
+    that no longer qualifies there has no second rank.
+    """
+    left_out = returns.groupBy("cik").agg(F.count_if(F.col("priced_weight") < min_coverage).alias("n_left_out"))
+    covered = filtered.select("cik", F.col("rank").alias("rank_covered"), F.col("annualized_sharpe_zero_rf").alias("sharpe_covered"))
+    return unfiltered.join(covered, "cik", "left").join(left_out, "cik").select(
+        "cik", F.col("rank").alias("rank_all"), "rank_covered", F.col("annualized_sharpe_zero_rf").alias("sharpe_all"), "sharpe_covered", "n_left_out")

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorfolio.operators import coverage, portfolio
+from mirrorfolio.operators import coverage, filings, portfolio, ranking
 from mirrorfolio.plans.pipeline import Pipeline
 from mirrorfolio.sources import sinks
 from mirrorfolio.sources.stages import scan_price_history, scan_screened_holdings
@@ -42,6 +42,13 @@ def clean_filings_job(spark: SparkSession, data_dir: str, out_dir: str, report_a
     return sinks.write_per_archive(p.clean_holdings, _out(out_dir, "clean_holdings"))
 
 
+def cleaning_audit_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write every rejected holding line with its reason; returns lines and filings per archive and reason."""
+    judged = Pipeline(spark, data_dir).judged_lines
+    sinks.write_table(judged.where(F.col("reason") != "kept"), _out(out_dir, "rejected_lines"))
+    return filings.cleaning_audit(judged)
+
+
 def whitelist_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The eligible manager list as a table."""
     p = Pipeline(spark, data_dir)
@@ -55,9 +62,14 @@ def security_map_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
 
 
 def mapping_stage_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Mapped holdings per archive, and the screened holdings that pass the breadth screen."""
+    """Holdings of eligible managers mapped to tickers, one partition per archive."""
+    p = Pipeline(spark, data_dir)
+    return sinks.write_per_archive(p.mapped_holdings, _out(out_dir, "mapped_holdings"))
+
+
+def screening_stage_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Mapped holdings of the managers that pass the breadth screen, one partition per archive."""
     p = Pipeline(spark, data_dir)
-    sinks.write_per_archive(p.mapped_holdings, _out(out_dir, "mapped_holdings"))
     return sinks.write_per_archive(p.screened_holdings, _out(out_dir, "screened_holdings"))
 
 
@@ -72,19 +84,36 @@ def price_dataset_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataF
 
 
 def refresh_price_year_job(spark: SparkSession, data_dir: str, prices_dir: str, year: int = 2025) -> DataFrame:
-    """Replace one year partition of a price dataset with freshly loaded bars; other years stay."""
+    """Replace one year partition of a price dataset with freshly loaded bars; other years stay.
+
+    Only that year's bars are read, de-duplicated and written.
+    """
+    p = Pipeline(spark, data_dir)
+    of_year = p.tables.quote_bars.where(F.col("date").between(dt.date(year, 1, 1), dt.date(year, 12, 31)))
+    return sinks.overwrite_year(spark, p.price_history_from(of_year), prices_dir, year)
+
+
+def incremental_prices_job(spark: SparkSession, data_dir: str, out_dir: str, year: int = 2025,
+                           cut: dt.datetime = dt.datetime(2026, 1, 4)) -> DataFrame:
+    """The price dataset as of ``cut``, with one year then refreshed from all bars loaded since."""
     p = Pipeline(spark, data_dir)
-    fresh = p.price_history.where(F.col("year") == year)
-    return sinks.overwrite_year(spark, fresh, prices_dir, year)
+    path = _out(out_dir, "price_parts")
+    sinks.write_by_year(p.price_history_from(p.tables.quote_bars.where(F.col("fetched_at") < F.lit(cut))), path)
+    return refresh_price_year_job(spark, data_dir, path, year)
 
 
 def coverage_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The merged download log after a load run (new profile rows win over stored ones)."""
     p = Pipeline(spark, data_dir)
-    sinks.write_table(p.upsert_coverage, _out(out_dir, "current_coverage"))
     return sinks.write_table(p.refresh_coverage_log, _out(out_dir, "coverage_log"))
 
 
+def current_coverage_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The stored download log merged to one current row per year and ticker."""
+    p = Pipeline(spark, data_dir)
+    return sinks.write_table(p.upsert_coverage, _out(out_dir, "current_coverage"))
+
+
 def coverage_report_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The merged download log as a CSV report, read back typed as the next run would read it."""
     p = Pipeline(spark, data_dir)
@@ -134,6 +163,14 @@ def rank_managers_from_stages_job(spark: SparkSession, data_dir: str, screened_p
     return p.top_of_leaderboard(k)
 
 
+def coverage_filtered_ranking_job(spark: SparkSession, data_dir: str, out_dir: str,
+                                  min_coverage: float = ranking.MIN_COVERAGE) -> DataFrame:
+    """Write the leaderboard without thinly priced periods; returns it beside the full leaderboard."""
+    p = Pipeline(spark, data_dir)
+    filtered = sinks.write_table(p.covered_leaderboard(min_coverage), _out(out_dir, "covered_leaderboard"))
+    return ranking.coverage_filtered_ranking(p.period_returns, p.manager_leaderboard, filtered, min_coverage)
+
+
 def cohort_extracts_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write holdings and prices of each cohort as ordered extracts; returns their sizes."""
     p = Pipeline(spark, data_dir)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorfolio.operators import (
-    cohorts, consensus, coverage, eligibility, filings, fundamentals, performance, portfolio, prices, ranking,
+    cohorts, consensus, coverage, eligibility, filings, fundamentals, ownership, performance, portfolio, prices, ranking,
     securities, temporal,
 )
 from mirrorfolio.session import apply_settings, materialize
@@ -81,6 +81,14 @@ class Pipeline:
         t = self.tables
         return self._stage(filings.clean_holdings(t.filing_submissions, t.filing_covers, t.filing_summaries, t.filing_lines))
 
+    @cached_property
+    def judged_lines(self) -> DataFrame:
+        return filings.judged_lines(self.tables.filing_submissions, self.tables.filing_lines)
+
+    @cached_property
+    def reported_positions(self) -> DataFrame:
+        return ownership.reported_positions(self.clean_holdings)
+
     @cached_property
     def latest_filing_per_quarter(self) -> DataFrame:
         return filings.latest_filing_per_quarter(self.clean_holdings)
@@ -143,11 +151,6 @@ class Pipeline:
     def price_history(self) -> DataFrame:
         return self._stage(self.price_history_from(self.tables.quote_bars))
 
-    def refresh_price_year(self, year: int = 2025, cut: dt.datetime = dt.datetime(2026, 1, 4)) -> DataFrame:
-        bars = self.tables.quote_bars
-        prior = self.price_history_from(bars.where(F.col("fetched_at") < F.lit(cut)))
-        return prices.refresh_price_year(prior, self.price_history, year)
-
     @cached_property
     def benchmark_prices(self) -> DataFrame:
         return self._stage(prices.benchmark_prices(self.tables.index_bars))
@@ -250,6 +253,11 @@ class Pipeline:
     def manager_leaderboard(self) -> DataFrame:
         return self._stage(ranking.manager_leaderboard(self.manager_performance, self.min_valid_periods))
 
+    def covered_leaderboard(self, min_coverage: float) -> DataFrame:
+        """The leaderboard without holding periods priced to less than ``min_coverage``."""
+        thin = F.coalesce(F.col("priced_weight") < min_coverage, F.lit(False))
+        return ranking.manager_leaderboard(ranking.manager_performance(self.period_returns.where(~thin)), self.min_valid_periods)
+
     # ---- cohorts ---------------------------------------------------------------------------
     @cached_property
     def manager_cohorts(self) -> DataFrame:

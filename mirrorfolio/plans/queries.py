@@ -1,7 +1,8 @@
 """Query entry points: each takes a session and a folder of landed tables and returns a DataFrame.
 
-Every function is a view on one stage of ``Pipeline``; the jobs that also write their results
-live in ``mirrorfolio.plans.jobs``.
+Most functions are a view on one stage of ``Pipeline``. Those that stand for whole jobs run the job
+from ``mirrorfolio.plans.jobs``, which writes its files to a fresh folder under the session's
+shared folder.
 """
 
 from __future__ import annotations
@@ -10,10 +11,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mirrorfolio.operators import ownership
+from mirrorfolio.plans import jobs
 from mirrorfolio.plans.pipeline import Pipeline
 from mirrorfolio.session import ensure_checkpoint_dir
 
 
+def fresh_folder(spark: SparkSession) -> str:
+    """A new output folder under the session's shared folder, for jobs that are called as queries."""
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/outputs/{uuid.uuid4().hex}"
+
+
 def parse_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed holdings-report submissions with parsed dates and filing delay."""
     p = Pipeline(spark, data_dir)
@@ -28,8 +36,7 @@ def chosen_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean holding lines of the chosen filing per archive, manager and period."""
-    p = Pipeline(spark, data_dir)
-    return p.clean_holdings
+    return jobs.clean_filings_job(spark, data_dir, fresh_folder(spark))
 
 
 def latest_filing_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +53,7 @@ def manager_activity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eligible_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Managers with long, regular, large histories still reporting at the cutoff."""
-    p = Pipeline(spark, data_dir)
-    return p.eligible_managers
+    return jobs.whitelist_job(spark, data_dir, fresh_folder(spark))
 
 
 def eligibility_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +70,7 @@ def distinct_cusips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def security_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each security id resolved to one ticker listing."""
-    p = Pipeline(spark, data_dir)
-    return p.security_map
+    return jobs.security_map_job(spark, data_dir, fresh_folder(spark))
 
 
 def security_map_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,8 +81,7 @@ def security_map_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mapped_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean holdings of eligible managers joined to common-stock tickers and weighted."""
-    p = Pipeline(spark, data_dir)
-    return p.mapped_holdings
+    return jobs.mapping_stage_job(spark, data_dir, fresh_folder(spark))
 
 
 def mapping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +98,7 @@ def breadth_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screened_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mapped holdings of managers passing the breadth screen."""
-    p = Pipeline(spark, data_dir)
-    return p.screened_holdings
+    return jobs.screening_stage_job(spark, data_dir, fresh_folder(spark))
 
 
 def ticker_universe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,30 +115,22 @@ def dedupe_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consolidated daily bars of the ticker universe with a year column."""
-    p = Pipeline(spark, data_dir)
-    return p.price_history
+    return jobs.price_dataset_job(spark, data_dir, fresh_folder(spark))
 
 
 def refresh_price_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price table with one year replaced by freshly loaded bars."""
-    p = Pipeline(spark, data_dir)
-    return p.refresh_price_year()
+    return jobs.incremental_prices_job(spark, data_dir, fresh_folder(spark))
 
 
 def upsert_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current download status per year and ticker."""
-    p = Pipeline(spark, data_dir)
-    return p.upsert_coverage
+    return jobs.current_coverage_job(spark, data_dir, fresh_folder(spark))
 
 
 def coverage_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merged download log written as a CSV report and read back, as runs keep it between loads.
-
-    The report goes to a fresh folder under the session's checkpoint folder.
-    """
-    from mirrorfolio.plans.jobs import coverage_report_job
-    folder = f"{ensure_checkpoint_dir(spark).rstrip('/')}/reports-{uuid.uuid4().hex}"
-    return coverage_report_job(spark, data_dir, folder)
+    """The merged download log written as a CSV report and read back, as runs keep it between loads."""
+    return jobs.coverage_report_job(spark, data_dir, fresh_folder(spark))
 
 
 def normalize_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,14 +159,12 @@ def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_coverage_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored download log merged with a run's new profile rows."""
-    p = Pipeline(spark, data_dir)
-    return p.refresh_coverage_log
+    return jobs.coverage_job(spark, data_dir, fresh_folder(spark))
 
 
 def benchmark_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """De-duplicated daily bars of the benchmark fund; fails when empty."""
-    p = Pipeline(spark, data_dir)
-    return p.checked_benchmark_prices
+    return jobs.benchmark_job(spark, data_dir, fresh_folder(spark))
 
 
 def sanitize_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +175,7 @@ def sanitize_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def security_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest bar of every loaded ticker with its fundamentals."""
-    p = Pipeline(spark, data_dir)
-    return p.security_snapshot
+    return jobs.snapshot_job(spark, data_dir, fresh_folder(spark))
 
 
 def adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,8 +264,7 @@ def manager_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_managers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top of the manager leaderboard."""
-    p = Pipeline(spark, data_dir)
-    return p.top_of_leaderboard()
+    return jobs.rank_managers_job(spark, data_dir, fresh_folder(spark))
 
 
 def manager_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,8 +287,7 @@ def held_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Managers, rows, tickers and price rows of each cohort's extracts."""
-    p = Pipeline(spark, data_dir)
-    return p.cohort_extracts
+    return jobs.cohort_extracts_job(spark, data_dir, fresh_folder(spark))
 
 
 def periods_with_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,8 +352,7 @@ def daily_nav(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily portfolio of each scenario with returns and costs."""
-    p = Pipeline(spark, data_dir)
-    return p.strategy_backtest
+    return jobs.strategy_job(spark, data_dir, fresh_folder(spark))
 
 
 def benchmark_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,8 +363,7 @@ def benchmark_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_to_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strategy and benchmark side by side per day."""
-    p = Pipeline(spark, data_dir)
-    return p.compare_to_benchmark
+    return jobs.comparison_job(spark, data_dir, fresh_folder(spark))
 
 
 def rebase_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,11 +422,31 @@ def fact_sheet_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scenario's run summary, failures reported."""
-    p = Pipeline(spark, data_dir)
-    return p.scenario_sweep
+    return jobs.sweep_job(spark, data_dir, fresh_folder(spark))
 
 
 def default_strategy_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strategy with the default settings compared with the benchmark (scenario 0)."""
-    from mirrorfolio.plans.jobs import run_default_strategy
-    return run_default_strategy(spark, data_dir)
+    return jobs.run_default_strategy(spark, data_dir, fresh_folder(spark))
+
+
+def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw holding lines per archive: kept, or rejected and why."""
+    return jobs.cleaning_audit_job(spark, data_dir, fresh_folder(spark))
+
+
+def coverage_filtered_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manager ranks with and without thinly priced periods."""
+    return jobs.coverage_filtered_ranking_job(spark, data_dir, fresh_folder(spark))
+
+
+def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every manager bought, sold and kept from one report to the next."""
+    p = Pipeline(spark, data_dir)
+    return ownership.position_changes(p.reported_positions, p.security_map)
+
+
+def stock_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Managers holding, entering and leaving each US stock per quarter."""
+    p = Pipeline(spark, data_dir)
+    return ownership.stock_ownership(p.reported_positions, p.security_map)

@@ -30,9 +30,7 @@ metrics AS (
 )
 SELECT scenario_id, series,
        CASE WHEN std_r IS NULL OR std_r <> 0 THEN (mean_r - 0.0375 / 252) / std_r * sqrt(252) ELSE 0.0 END AS sharpe,
-       CASE WHEN (std_r IS NULL OR std_r <> 0) AND down_sq IS NOT NULL AND sqrt(down_sq) <> 0
-                THEN (mean_r - 0.0375 / 252) / sqrt(down_sq) * sqrt(252)
-            WHEN std_r IS NULL THEN NULL ELSE 0.0 END AS sortino,
+       CASE WHEN down_sq > 0 THEN (mean_r - 0.0375 / 252) / sqrt(down_sq) * sqrt(252) ELSE 0.0 END AS sortino,
        cagr, max_dd AS max_drawdown, starting_capital, ending_capital,
        CASE WHEN max_dd <> 0 THEN cagr / abs(max_dd) END AS profit_to_drawdown
 FROM metrics

@@ -141,7 +141,7 @@ def scan_report_table(spark: SparkSession, root: str, table: str, with_source: b
     archives = list_archives(spark, root)
     # One archive per task: a zip is not splittable, and this keeps large archives apart.
     n_archives = max(1, archives.count())
-    spread = archives.repartition(n_archives, "path")
+    spread = archives.coalesce(1).repartition(n_archives)  # dealt out in turn, not by hash
     rows = spread.mapInArrow(_scan_member(MEMBER_FILES[table], names), text_schema)
     keep_source = (table == "filing_submissions") if with_source is None else with_source
     typed = [F.col(n) if t == "string" else F.expr(f"try_cast({n} AS {t})").alias(n) for n, t in columns]

@@ -59,16 +59,11 @@ def write_by_year(df: DataFrame, path: str, mode: str = "fresh") -> None:
 
     ``fresh`` replaces every year; ``update`` replaces only the years present in ``df``.
     """
-    spark = df.sparkSession
     # Range partitioning on (year, ticker) splits each year over many tasks; the files of a year
     # then cover consecutive ticker ranges, each sorted by ticker and date.
     ordered = df.repartitionByRange("year", "ticker").sortWithinPartitions("year", "ticker", "date")
-    overwrite_mode = "static" if mode == "fresh" else "dynamic"
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", overwrite_mode)
-    try:
-        ordered.write.mode("overwrite").partitionBy("year").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    replaced = "static" if mode == "fresh" else "dynamic"
+    ordered.write.mode("overwrite").option("partitionOverwriteMode", replaced).partitionBy("year").parquet(path)
 
 
 def consolidate_prices(spark: SparkSession, parts_path: str, path: str) -> DataFrame:
@@ -82,22 +77,12 @@ def consolidate_prices(spark: SparkSession, parts_path: str, path: str) -> DataF
 def overwrite_year(spark: SparkSession, fresh: DataFrame, prices_path: str, year: int) -> DataFrame:
     """Replace the ``year`` partition of a year-partitioned price table and leave the others.
 
-    The partition is overwritten through a static partition spec, so a year without fresh rows
-    becomes empty instead of keeping its old rows, and running the refresh twice is idempotent.
+    Only that partition's folder is written, so a year without fresh rows becomes empty instead of
+    keeping its old rows, and running the refresh twice is idempotent.
     """
-    table = f"mirrorfolio_prices_{abs(hash(prices_path)) % 10**8}"
-    columns = [c for c in PRICE_COLUMNS]
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(f'{f.name} {f.dataType.simpleString()}' for f in PRICE_SCHEMA.fields)}) "
-              f"USING parquet PARTITIONED BY (year) LOCATION '{prices_path}'")
-    try:
-        spark.catalog.recoverPartitions(table)
-        view = f"{table}_fresh"
-        fresh.select(*columns).createOrReplaceTempView(view)
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (year = {int(year)}) "
-                  f"SELECT {', '.join(columns)} FROM {view} ORDER BY ticker, date")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-    return spark.read.parquet(prices_path)
+    ordered = fresh.select(*[c for c in PRICE_COLUMNS if c != "year"]).repartitionByRange("ticker", "date").sortWithinPartitions("ticker", "date")
+    ordered.write.mode("overwrite").parquet(f"{prices_path.rstrip('/')}/year={int(year)}")
+    return spark.read.schema(PRICE_SCHEMA).parquet(prices_path)
 
 
 def write_sorted_extract(df: DataFrame, path: str, keys: list[str], single_file: bool = False) -> DataFrame:
@@ -108,15 +93,16 @@ def write_sorted_extract(df: DataFrame, path: str, keys: list[str], single_file:
 
 # Timestamps in CSV reports keep microseconds and the offset, so a report reads back exactly.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Quotes inside a field are doubled, and white space is kept; the same holds for writing and reading.
+CSV_TEXT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """A CSV report with a header; arrays and structs become JSON text."""
     cols = [F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType))
             else F.col(f.name) for f in df.schema.fields]
-    writer = (df.select(*cols).write.mode("overwrite").option("header", True)
-              .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    writer = (df.select(*cols).write.mode("overwrite").options(**CSV_TEXT)
+              .option("timestampFormat", CSV_TIMESTAMP_FORMAT))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -129,8 +115,7 @@ def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     typed nulls; extra columns in the files are ignored. Values are read as text and cast on the
     JVM side, so a malformed value becomes null instead of failing the read.
     """
-    raw = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
-           .option("ignoreTrailingWhiteSpace", False).csv(path))
+    raw = spark.read.options(**CSV_TEXT).option("multiLine", True).csv(path)
     present = {c.strip().lower(): c for c in raw.columns}
     out = []
     for field in schema.fields:

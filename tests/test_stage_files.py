@@ -70,7 +70,7 @@ def test_compact_prices_merges_batches_of_different_physical_types(spark, tmp_pa
 def test_ranking_from_written_stage_files_equals_ranking_from_tables(spark, data_root, tmp_path):
     small = os.path.join(data_root, "odd")
     out = str(tmp_path)
-    jobs.mapping_stage_job(spark, small, out)
+    jobs.screening_stage_job(spark, small, out)
     jobs.price_dataset_job(spark, small, out)
     top = jobs.rank_managers_from_stages_job(spark, small, f"{out}/screened_holdings", f"{out}/prices",
                                              f"{out}/reports")
@@ -83,5 +83,5 @@ def test_ranking_from_written_stage_files_equals_ranking_from_tables(spark, data
 
 
 def test_an_empty_stage_reads_back_empty(spark, data_root, tmp_path):
-    written = jobs.mapping_stage_job(spark, os.path.join(data_root, "sf0.001"), str(tmp_path))
+    written = jobs.screening_stage_job(spark, os.path.join(data_root, "sf0.001"), str(tmp_path))
     assert written.count() == 0 and "source_file" in written.columns
