@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -60,14 +60,12 @@ def linked_spans(text: str, base: list[tuple[int, int, str]], reach: int = REACH
     parts = {role: sorted((s, e) for s, e, kind in weak if kind == role) for role in WEAK_KINDS}
     parts["identifier"] = sorted(parts["identifier"] + [(s, e) for s, e, kind in base if kind == "access"])
     parts["secret"] = sorted(parts["secret"] + [(s, e) for s, e, kind in base if kind != "access"])
-    longest = {role: max((e - s for s, e in spans), default=0) for role, spans in parts.items()}
+    reached = {role: list(accumulate((e for _, e in spans), max)) for role, spans in parts.items()}
 
     def near(role: str, start: int, end: int) -> bool:
         """Whether a part of ``role`` reaches into [start - reach, end + reach]."""
-        spans = parts[role]
-        low = bisect_left(spans, (start - reach - longest[role],))
-        high = bisect_right(spans, (end + reach, end + reach))
-        return any(e >= start - reach for _, e in spans[low:high][::-1])
+        begun = bisect_left(parts[role], (end + reach + 1,))
+        return begun > 0 and reached[role][begun - 1] >= start - reach
 
     needs = {"secret": ("identifier",), "identifier": ("secret",), "endpoint": ("identifier", "secret")}
     return [w for w in weak if all(near(role, *w[:2]) for role in needs[w[2]])]
