@@ -28,7 +28,7 @@ def periods_with_lookback(scenarios: DataFrame, holdings: DataFrame, lookback: i
     """Report periods each scenario uses: those in its range plus the ``lookback`` latest before it."""
     periods = holdings.select("cohort_size", "periodofreport").distinct()
     s = scenarios.select("scenario_id", F.col("managers_m").alias("cohort_size"), "start_date", "end_date")
-    candidates = periods.join(F.broadcast(s), "cohort_size")
+    candidates = periods.join(s, "cohort_size")
     before = Window.partitionBy("scenario_id").orderBy(F.desc("periodofreport"))
     cutoff = (
         candidates.where(F.col("periodofreport") < F.col("start_date"))
@@ -49,7 +49,7 @@ def consensus_weights(scenarios: DataFrame, holdings: DataFrame, periods: DataFr
     Null tickers form one group. Sums are taken once per cohort size, then joined to scenarios.
     """
     per_size = holdings.groupBy("cohort_size", "periodofreport", "ticker").agg(F.sum("equity_weight").alias("agg_weight"))
-    wanted = periods.join(F.broadcast(scenarios.select("scenario_id", F.col("managers_m").alias("cohort_size"))), "scenario_id")
+    wanted = periods.join(scenarios.select("scenario_id", F.col("managers_m").alias("cohort_size")), "scenario_id")
     return wanted.join(per_size, ["cohort_size", "periodofreport"]).select("scenario_id", "periodofreport", "ticker", "agg_weight")
 
 
@@ -57,7 +57,7 @@ def top_stocks_per_quarter(scenarios: DataFrame, weights: DataFrame, decimals: i
     """Top-N tickers per scenario and period by weight (rounded), then ticker; null sorts last."""
     order = Window.partitionBy("scenario_id", "periodofreport").orderBy(
         F.desc_nulls_last(F.round("agg_weight", decimals)), F.asc_nulls_last("ticker"))
-    n = F.broadcast(scenarios.select("scenario_id", "stocks_n"))
+    n = scenarios.select("scenario_id", "stocks_n")
     return (
         weights.withColumn("rank", F.row_number().over(order).cast("bigint"))
         .join(n, "scenario_id")

@@ -50,7 +50,7 @@ def rebase_benchmark(strategy: DataFrame, benchmark: DataFrame, scenarios: DataF
     anchor = F.first("benchmark_price", ignorenulls=True).over(by_day)
     return (
         strategy.select("scenario_id", "date").distinct().join(prices, "date", "left")
-        .join(F.broadcast(scenarios.select("scenario_id", "initial_capital")), "scenario_id")
+        .join(scenarios.select("scenario_id", "initial_capital"), "scenario_id")
         .select("scenario_id", "date", "benchmark_price",
                 F.try_divide(F.col("initial_capital") * F.col("benchmark_price"), anchor).alias("benchmark_value"))
     )
@@ -123,7 +123,7 @@ def performance_scorecard(strategy: DataFrame, rebased: DataFrame, scenarios: Da
     by_day = Window.partitionBy("scenario_id", "series").orderBy("date", "_seq")
     running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     quarters = strategy.groupBy("scenario_id").agg(F.countDistinct("quarter").alias("_quarters"))
-    s = F.broadcast(scenarios.select("scenario_id", "initial_capital", "cost_rate"))
+    s = scenarios.select("scenario_id", "initial_capital", "cost_rate")
     daily = (
         value_series(strategy, rebased)
         .withColumn("r", F.try_divide(F.col("value"), F.lag("value").over(by_day)) - 1)
@@ -187,7 +187,7 @@ def holdings_at_date(strategy: DataFrame, scenarios: DataFrame, picks: DataFrame
                 .when(F.col("quarter") == F.col("end_date"), 1).otherwise(0))
     row = F.struct("date", "quarter", "trade_date", "tickers", "portfolio_value", "transaction_cost")
     chosen = (
-        strategy.join(F.broadcast(scenarios.select("scenario_id", "end_date")), "scenario_id")
+        strategy.join(scenarios.select("scenario_id", "end_date"), "scenario_id")
         .groupBy("scenario_id").agg(F.max_by(row, F.struct(priority.alias("p"), F.col("date"), F.col("quarter"))).alias("_row"))
     )
     listed = chosen.select(

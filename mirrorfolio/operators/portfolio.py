@@ -43,34 +43,33 @@ def _valid(c):
 
 
 def picked_daily_bars(picks: DataFrame, history: DataFrame) -> DataFrame:
-    """Per scenario, ticker and date: mean adjusted open and mean adjusted close of the picked tickers' bars."""
-    tickers = picks.select("scenario_id", "ticker").distinct()
+    """Adjusted open and close of every ticker that any scenario picked, one row per ticker and date."""
     bars = history.select("ticker", "date", adjusted_open().alias("adj_open"), "adj_close")
-    return (
-        tickers.join(bars, "ticker")
-        .groupBy("scenario_id", "ticker", "date")
-        .agg(F.avg("adj_open").alias("adj_open"), F.avg("adj_close").alias("adj_close"))
-    )
+    return bars.join(picks.select("ticker").distinct(), "ticker", "left_semi")
+
 
+def _grid_dates(picks: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per scenario, the dates on which at least one picked ticker has an adjusted close.
 
-def _grid_dates(daily: DataFrame) -> DataFrame:
-    """Per scenario, the dates on which at least one picked ticker has an adjusted close."""
-    return daily.where(F.col("adj_close").isNotNull()).select("scenario_id", "date").distinct()
+    The picks join where the bars lie; what is shuffled is each task's distinct scenario dates.
+    """
+    tickers = picks.select("scenario_id", "ticker").distinct()
+    return daily.where(F.col("adj_close").isNotNull()).select("ticker", "date").join(tickers, "ticker").select("scenario_id", "date").distinct()
 
 
 def forward_fill_prices(picks: DataFrame, history: DataFrame) -> DataFrame:
     """Date grid of each scenario's picked tickers with that day's adjusted open (never filled) and the
     forward-filled adjusted close (unlimited, null before the first close).
 
-    The grid is each grid date expanded to the scenario's ticker list; the lists are bounded by
-    picks per quarter times quarters and are broadcast, so the expansion happens where the dates are.
+    The grid is each grid date expanded to the scenario's ticker list, which is bounded by picks
+    per quarter times quarters.
     """
     daily = picked_daily_bars(picks, history)
-    lists = F.broadcast(picks.groupBy("scenario_id").agg(F.collect_set("ticker").alias("_tickers")))
-    grid = _grid_dates(daily).join(lists, "scenario_id").select("scenario_id", F.explode("_tickers").alias("ticker"), "date")
+    lists = picks.groupBy("scenario_id").agg(F.collect_set("ticker").alias("_tickers"))
+    grid = _grid_dates(picks, daily).join(lists, "scenario_id").select("scenario_id", F.explode("_tickers").alias("ticker"), "date")
     running = Window.partitionBy("scenario_id", "ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        grid.join(daily, ["scenario_id", "ticker", "date"], "left")
+        grid.join(daily, ["ticker", "date"], "left")
         .select("scenario_id", "ticker", "date", "adj_open",
                 F.last("adj_close", ignorenulls=True).over(running).alias("filled_adj_close"))
     )
@@ -174,12 +173,11 @@ def quarter_members(schedule: DataFrame, daily: DataFrame) -> DataFrame:
         F.array_contains("tickers", F.col("ticker")).alias("in_curr"),
         F.coalesce(F.array_contains("prev_tickers", F.col("ticker")), F.lit(False)).alias("in_prev"),
     )
-    opens = daily.select("scenario_id", "ticker", "date", "adj_open")
-    curr = opens.select("scenario_id", "ticker", F.col("date").alias("trade_date"), F.col("adj_open").alias("curr_open"))
-    prev_o = opens.select("scenario_id", "ticker", F.col("date").alias("prev_trade_date"), F.col("adj_open").alias("prev_open"))
+    curr = daily.select("ticker", F.col("date").alias("trade_date"), F.col("adj_open").alias("curr_open"))
+    prev_o = daily.select("ticker", F.col("date").alias("prev_trade_date"), F.col("adj_open").alias("prev_open"))
     return (
-        rows.join(curr, ["scenario_id", "ticker", "trade_date"], "left")
-        .join(prev_o, ["scenario_id", "ticker", "prev_trade_date"], "left")
+        rows.join(curr, ["ticker", "trade_date"], "left")
+        .join(prev_o, ["ticker", "prev_trade_date"], "left")
     )
 
 
@@ -207,7 +205,7 @@ def membership_changes(members: DataFrame) -> DataFrame:
     return members.select("scenario_id", "quarter", "ticker", change.alias("change"))
 
 
-def rebalance_ledger(scenarios: DataFrame, schedule: DataFrame, members: DataFrame, daily: DataFrame) -> DataFrame:
+def rebalance_ledger(scenarios: DataFrame, schedule: DataFrame, members: DataFrame, picks: DataFrame, daily: DataFrame) -> DataFrame:
     """Per traded quarter: capital before and after cost, turnover, cost, cost drag and unpriced picks,
     with a failure reason when the trade date has no open at all or the capital is wiped out."""
     m = _with_drift(members)
@@ -217,9 +215,13 @@ def rebalance_ledger(scenarios: DataFrame, schedule: DataFrame, members: DataFra
         F.sum(gap).alias("u"),
         F.count_if(F.col("in_curr") & ~_valid("curr_open")).cast("int").alias("n_unpriced"),
     )
-    open_days = daily.where(_valid("adj_open")).select("scenario_id", F.col("date").alias("trade_date")).distinct() \
-        .withColumn("_has_open", F.lit(True))
-    s = F.broadcast(scenarios.select("scenario_id", "initial_capital", "cost_rate"))
+    opens = daily.where(_valid("adj_open")).select("ticker", F.col("date").alias("trade_date"))
+    open_days = (
+        schedule.select("scenario_id", "trade_date").join(picks.select("scenario_id", "ticker").distinct(), "scenario_id")
+        .join(opens, ["ticker", "trade_date"], "left_semi")
+        .select("scenario_id", "trade_date").distinct().withColumn("_has_open", F.lit(True))
+    )
+    s = scenarios.select("scenario_id", "initial_capital", "cost_rate")
     ordered = Window.partitionBy("scenario_id").orderBy("quarter")
     upto = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
@@ -251,7 +253,7 @@ def rebalance_ledger(scenarios: DataFrame, schedule: DataFrame, members: DataFra
     )
 
 
-def daily_nav(schedule: DataFrame, members: DataFrame, ledger: DataFrame, daily: DataFrame, history: DataFrame) -> DataFrame:
+def daily_nav(schedule: DataFrame, members: DataFrame, ledger: DataFrame, picks: DataFrame, daily: DataFrame) -> DataFrame:
     """Daily value of each scenario's portfolio at the forward-filled adjusted close.
 
     Each quarter's days (trade date up to the exclusive next trade date) are generated from the
@@ -268,16 +270,47 @@ def daily_nav(schedule: DataFrame, members: DataFrame, ledger: DataFrame, daily:
                        F.sequence("trade_date", F.date_sub("next_trade_date", 1)))
     days = (
         schedule.select("scenario_id", "quarter", F.explode(in_period).alias("date"))
-        .join(_grid_dates(daily), ["scenario_id", "date"], "left_semi")
+        .join(_grid_dates(picks, daily), ["scenario_id", "date"], "left_semi")
     )
     held = days.join(positions, ["scenario_id", "quarter"])
-    closes = asof_backward(held.select("ticker", "date"), history.select("ticker", "date", "adj_close"),
-                           "ticker", "date", "date", "adj_close")
+    closes = asof_backward(held.select("ticker", "date"), daily, "ticker", "date", "date", "adj_close")
     valued = held.join(closes, ["ticker", "date"], "left")
     return valued.groupBy("scenario_id", "date", "quarter").agg(
         F.sum(F.col("shares") * F.coalesce("adj_close", F.lit(0.0))).alias("portfolio_value"))
 
 
+def profit_attribution(schedule: DataFrame, members: DataFrame, ledger: DataFrame, nav: DataFrame, daily: DataFrame) -> DataFrame:
+    """What each name earned or lost in each traded quarter.
+
+    A name gets an equal part of the capital and leaves at its adjusted open on the next trade
+    date; in the last quarter it is valued at its last adjusted close on the run's last day. Names
+    without a price at either end are worth nothing then. A quarter that could buy none of its
+    names keeps its capital.
+    """
+    ordered = Window.partitionBy("scenario_id").orderBy("quarter")
+    quarters = schedule.select("scenario_id", "quarter", F.lead("quarter").over(ordered).alias("next_quarter"))
+    sold = members.where("in_prev").select("scenario_id", F.col("quarter").alias("next_quarter"), "ticker",
+                                           F.when(_valid("curr_open"), F.col("curr_open")).alias("exit_open"))
+    bought = (
+        members.where("in_curr").select("scenario_id", "quarter", "ticker", "n_names", "curr_open")
+        .join(quarters, ["scenario_id", "quarter"])
+        .join(ledger.select("scenario_id", "quarter", "capital_after"), ["scenario_id", "quarter"])
+    )
+    last_day = nav.groupBy("scenario_id").agg(F.max("date").alias("date"))
+    left = bought.where("next_quarter is null").join(last_day, "scenario_id").select("scenario_id", "quarter", "ticker", "date")
+    closes = asof_backward(left, daily, "ticker", "date", "date", "adj_close")
+    left = left.join(closes, ["ticker", "date"]).select("scenario_id", "quarter", "ticker", "adj_close")
+    none_bought = ~F.max(_valid("curr_open")).over(Window.partitionBy("scenario_id", "quarter"))
+    growth = F.when(_valid("curr_open"), F.coalesce("exit_open", "adj_close", F.lit(0.0)) / F.col("curr_open")).otherwise(0.0)
+    return (
+        bought.join(sold, ["scenario_id", "next_quarter", "ticker"], "left")
+        .join(left, ["scenario_id", "quarter", "ticker"], "left")
+        .withColumn("allocated", F.col("capital_after") / F.col("n_names"))
+        .withColumn("exit_value", F.col("allocated") * F.when(none_bought, 1.0).otherwise(growth))
+        .select("scenario_id", "quarter", "ticker", "allocated", "exit_value", (F.col("exit_value") - F.col("allocated")).alias("profit"))
+    )
+
+
 STRATEGY_COLUMNS = ["scenario_id", "date", "quarter", "trade_date", "holding_period", "tickers", "portfolio_value",
                     "daily_return", "cum_return", "quarter_return", "turnover", "transaction_cost", "cost_drag"]
 

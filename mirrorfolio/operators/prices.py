@@ -42,7 +42,7 @@ def ticker_universe(smap: DataFrame) -> DataFrame:
 def latest_bar_per_day(bars: DataFrame, tie_breaks: tuple[str, ...] = ("close", "open")) -> DataFrame:
     """One bar per exact (ticker, date): the last downloaded, ties to the greater close, then open.
 
-    An aggregation of one ordered struct per row, so re-downloads combine map-side.
+    Few bars repeat, so they are shuffled as they are and sorted once, not on both sides.
     """
     others = [c for c in bars.columns if c not in ("ticker", "date")]
     ordered = F.struct(
@@ -51,7 +51,7 @@ def latest_bar_per_day(bars: DataFrame, tie_breaks: tuple[str, ...] = ("close",
         *[F.col(c) for c in others],
     )
     return (
-        bars.groupBy("ticker", "date")
+        bars.repartition("ticker", "date").groupBy("ticker", "date")
         .agg(F.max(ordered).alias("_bar"))
         .select("ticker", "date", *[F.col(f"_bar.{c}").alias(c) for c in others])
     )

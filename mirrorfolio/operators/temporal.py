@@ -52,20 +52,15 @@ def _probed_bars(bars: DataFrame, probes: DataFrame) -> DataFrame:
     """Bars of the keys that are probed at all, before they are shuffled for the per-key window.
 
     A strategy probes only its picked tickers, a small part of a price history that covers every
-    listed ticker. The distinct probed keys are tickers, one short string per listed security, so
-    their number is bounded by the securities universe and not by the number of bars or holdings;
-    they are broadcast, and the semi-join drops other tickers' bars before the one shuffle the
-    window needs.
+    listed ticker.
     """
-    return bars.join(F.broadcast(probes.select("_key").distinct()), "_key", "left_semi")
+    return bars.join(probes.select("_key").distinct(), "_key", "left_semi")
 
 
 def asof_forward(probes: DataFrame, bars: DataFrame, key: str, probe_date: str, bar_date: str,
                  fields: list[str]) -> DataFrame:
     """For each distinct (key, probe_date), the bar of the same key with the smallest date on or after it.
 
-    ``key`` is a security key such as a ticker: its distinct probed values are broadcast.
-
     ``bars`` must hold at most one row per (key, bar_date). The result has the probe columns, the
     matched ``bar_date`` and ``fields``, all null when no bar follows the probe.
     """

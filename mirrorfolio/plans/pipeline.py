@@ -330,7 +330,7 @@ class Pipeline:
     @cached_property
     def rebalance_ledger(self) -> DataFrame:
         return self._stage(portfolio.rebalance_ledger(self.scenarios, self.rebalance_schedule, self.quarter_members,
-                                                      self.picked_daily_bars))
+                                                      self.quarterly_picks, self.picked_daily_bars))
 
     @cached_property
     def run_status(self) -> DataFrame:
@@ -339,7 +339,7 @@ class Pipeline:
     @cached_property
     def daily_nav(self) -> DataFrame:
         return portfolio.daily_nav(self.rebalance_schedule, self.quarter_members, self.rebalance_ledger,
-                                   self.picked_daily_bars, self.price_history)
+                                   self.quarterly_picks, self.picked_daily_bars)
 
     @cached_property
     def strategy_daily(self) -> DataFrame:
@@ -352,7 +352,7 @@ class Pipeline:
             portfolio.raise_on_failure(self.run_status)
             return df
         ok = self.run_status.where(F.col("failure").isNull()).select("scenario_id")
-        return df.join(F.broadcast(ok), "scenario_id", "left_semi")
+        return df.join(ok, "scenario_id", "left_semi")
 
     def schedulable(self, df: DataFrame) -> DataFrame:
         """Rows of scenarios that can be scheduled (enough quarters, a start day)."""
@@ -360,7 +360,7 @@ class Pipeline:
             portfolio.raise_on_failure(self.schedule_failures)
             return df
         ok = self.schedule_failures.where(F.col("failure").isNull()).select("scenario_id")
-        return df.join(F.broadcast(ok), "scenario_id", "left_semi")
+        return df.join(ok, "scenario_id", "left_semi")
 
     @cached_property
     def strategy_backtest(self) -> DataFrame:
@@ -445,6 +445,11 @@ class Pipeline:
     def nav_view(self) -> DataFrame:
         return self.successful(self.daily_nav)
 
+    @cached_property
+    def profit_view(self) -> DataFrame:
+        return self.successful(portfolio.profit_attribution(self.rebalance_schedule, self.quarter_members, self.rebalance_ledger,
+                                                            self.daily_nav, self.picked_daily_bars))
+
     @cached_property
     def ok_strategy(self) -> DataFrame:
         return self.successful(self.strategy_daily)

@@ -350,6 +350,11 @@ def daily_nav(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.nav_view
 
 
+def profit_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit or loss of each stock in each traded quarter."""
+    return Pipeline(spark, data_dir).profit_view
+
+
 def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily portfolio of each scenario with returns and costs."""
     return jobs.strategy_job(spark, data_dir, fresh_folder(spark))

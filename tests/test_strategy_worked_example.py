@@ -74,6 +74,16 @@ def test_ledger(stages):
     assert all(r.failure is None for r in rows)
 
 
+def test_profits_add_up_to_the_final_value(stages):
+    rows = {(r.quarter, r.ticker): r for r in stages["profit"].collect()}
+    assert {k: (round(r.allocated, 6), round(r.exit_value, 6)) for k, r in rows.items()} == {
+        (Q1, "AAA"): (495.0, 891.0), (Q1, "BBB"): (495.0, 247.5),
+        (Q2, "BBB"): (560.34, 672.408), (Q2, "CCC"): (560.34, 588.357),
+    }
+    costs = sum(r.transaction_cost for r in stages["ledger"].collect())
+    assert 1000 + sum(r.profit for r in rows.values()) - costs == pytest.approx(1260.765)
+
+
 def test_second_quarter_trades(stages):
     rows = {r.ticker: r for r in stages["trades"].where("quarter = DATE'2020-06-30'").collect()}
     assert set(rows) == {"AAA", "BBB", "CCC"}
