@@ -17,11 +17,11 @@ LOOKBACK_PERIODS = 2
 RANK_DECIMALS = 12
 
 
-def scenario_cohorts(leaderboard: DataFrame, scenarios: DataFrame) -> DataFrame:
-    """(cohort_size, rank, cik) for every cohort size the scenarios ask for (top-M of the leaderboard)."""
+def scenario_cohorts(leaderboard: DataFrame, scenarios: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """(cohort_size, rank, cik), and the columns named in ``within``, for every cohort size the scenarios ask for (top-M of the leaderboard)."""
     sizes = scenarios.select(F.col("managers_m").alias("cohort_size")).distinct()
     ranks = sizes.select("cohort_size", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("cohort_size").cast("bigint"))).alias("rank"))
-    return ranks.join(leaderboard.select("rank", "cik"), "rank").select("cohort_size", "rank", "cik")
+    return ranks.join(leaderboard.select(*within, "rank", "cik"), "rank").select(*within, "cohort_size", "rank", "cik")
 
 
 def periods_with_lookback(scenarios: DataFrame, holdings: DataFrame, lookback: int = LOOKBACK_PERIODS) -> DataFrame:

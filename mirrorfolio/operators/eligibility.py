@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ACTIVITY_CUTOFF = dt.date(2024, 3, 31)
@@ -13,29 +13,31 @@ MIN_MEAN_AUM = 100_000_000.0
 MIN_FILING_PCT = 0.80
 
 
-def manager_activity_stats(latest: DataFrame, cutoff: dt.date = ACTIVITY_CUTOFF) -> DataFrame:
+def manager_activity_stats(latest: DataFrame, cutoff: dt.date | Column = ACTIVITY_CUTOFF, within: tuple[str, ...] = ()) -> DataFrame:
     """Per manager: reporting span, report count, mean reported assets and share of quarters filed.
 
+    Columns named in ``within`` split the input into inputs of their own.
+
     ``dataset_periods`` counts the distinct report periods of the whole (cut) input inside the
     manager's span. The distinct periods form a small table bounded by the number of report dates
     (quarter ends), so they are numbered once and the count becomes an index difference instead of
     a per-manager range join.
     """
     cut = latest.where(F.col("periodofreport") <= F.lit(cutoff))
-    periods = cut.select("periodofreport").distinct()
-    numbered = periods.withColumn("period_index", F.row_number().over(Window.orderBy("periodofreport")))
-    stats = cut.groupBy("cik").agg(
+    periods = cut.select(*within, "periodofreport").distinct()
+    numbered = periods.withColumn("period_index", F.row_number().over(Window.partitionBy(*within).orderBy("periodofreport")))
+    stats = cut.groupBy(*within, "cik").agg(
         F.min("periodofreport").alias("first_period"),
         F.max("periodofreport").alias("last_period"),
         F.count(F.lit(1)).alias("n_reports"),
         F.avg("tablevaluetotal").alias("mean_aum"),
     )
-    first = F.broadcast(numbered.select(F.col("periodofreport").alias("first_period"), F.col("period_index").alias("first_index")))
-    last = F.broadcast(numbered.select(F.col("periodofreport").alias("last_period"), F.col("period_index").alias("last_index")))
+    first = F.broadcast(numbered.select(*within, F.col("periodofreport").alias("first_period"), F.col("period_index").alias("first_index")))
+    last = F.broadcast(numbered.select(*within, F.col("periodofreport").alias("last_period"), F.col("period_index").alias("last_index")))
     return (
-        stats.join(first, "first_period").join(last, "last_period")
+        stats.join(first, [*within, "first_period"]).join(last, [*within, "last_period"])
         .select(
-            "cik", "first_period", "last_period", "n_reports", "mean_aum",
+            *within, "cik", "first_period", "last_period", "n_reports", "mean_aum",
             (F.datediff("last_period", "first_period") / 365.0).alias("years"),
             (F.col("last_index") - F.col("first_index") + 1).cast("bigint").alias("dataset_periods"),
         )
@@ -43,7 +45,7 @@ def manager_activity_stats(latest: DataFrame, cutoff: dt.date = ACTIVITY_CUTOFF)
     )
 
 
-def eligibility_rules(cutoff: dt.date = ACTIVITY_CUTOFF, min_years: float = MIN_YEARS,
+def eligibility_rules(cutoff: dt.date | Column = ACTIVITY_CUTOFF, min_years: float = MIN_YEARS,
                       min_mean_aum: float = MIN_MEAN_AUM, min_filing_pct: float = MIN_FILING_PCT) -> dict:
     """The four rules as boolean columns; a null value fails its rule."""
     return {
@@ -54,10 +56,10 @@ def eligibility_rules(cutoff: dt.date = ACTIVITY_CUTOFF, min_years: float = MIN_
     }
 
 
-def eligible_managers(stats: DataFrame, **rules) -> DataFrame:
+def eligible_managers(stats: DataFrame, within: tuple[str, ...] = (), **rules) -> DataFrame:
     """Managers passing every rule (all bounds inclusive)."""
     r = eligibility_rules(**rules)
-    return stats.where(r["years"] & r["recent"] & r["aum"] & r["regular"]).select("cik")
+    return stats.where(r["years"] & r["recent"] & r["aum"] & r["regular"]).select(*within, "cik")
 
 
 def eligibility_funnel(stats: DataFrame, **rules) -> DataFrame:

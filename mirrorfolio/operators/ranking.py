@@ -97,12 +97,8 @@ def filing_positions(universe: DataFrame) -> DataFrame:
     )
 
 
-def holding_periods(positions: DataFrame, calendar: DataFrame, end_date: dt.date = BACKTEST_END) -> DataFrame:
-    """Copy-trading periods per manager: from the trading day after a filing to the next such day.
-
-    The last period ends on the last trading day on or before ``end_date``. Periods that end on or
-    before their start are dropped afterwards, without recomputing their neighbours.
-    """
+def period_starts(positions: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The trading day after each filing, on which it can be copied first, and that of the manager's next one."""
     candidates = positions.groupBy(*FILING_KEY, "filingmanager_name").agg(
         F.countDistinct("ticker_bt").alias("n_names"))
     lookup = calendar_lookup(calendar, candidates.select(F.col("filing_date").alias("date")))
@@ -111,15 +107,26 @@ def holding_periods(positions: DataFrame, calendar: DataFrame, end_date: dt.date
         candidates.join(F.broadcast(lookup.select(F.col("date").alias("filing_date"), "strict_after_index")), "filing_date")
         .join(F.broadcast(by_index), "strict_after_index")
     )
-    last_day = calendar.where(F.col("date") <= F.lit(end_date)).agg(F.max("date")).scalar()
     w = Window.partitionBy("cik").orderBy("filing_date", "periodofreport", "filingmanager_name")
-    nxt = F.lead("holding_period_start").over(w)
+    return starts.select(
+        "cik", "filingmanager_name",
+        F.col("periodofreport").alias("source_periodofreport"),
+        F.col("filing_date").alias("source_filing_date"),
+        "holding_period_start", F.lead("holding_period_start").over(w).alias("next_start"), "n_names",
+    )
+
+
+def holding_periods(positions: DataFrame, calendar: DataFrame, end_date: dt.date = BACKTEST_END) -> DataFrame:
+    """Copy-trading periods per manager: from the trading day after a filing to the next such day.
+
+    The last period ends on the last trading day on or before ``end_date``. Periods that end on or
+    before their start are dropped afterwards, without recomputing their neighbours.
+    """
+    last_day = calendar.where(F.col("date") <= F.lit(end_date)).agg(F.max("date")).scalar()
+    nxt = F.col("next_start")
     return (
-        starts.select(
-            "cik", "filingmanager_name",
-            F.col("periodofreport").alias("source_periodofreport"),
-            F.col("filing_date").alias("source_filing_date"),
-            "holding_period_start",
+        period_starts(positions, calendar).select(
+            "cik", "filingmanager_name", "source_periodofreport", "source_filing_date", "holding_period_start",
             F.coalesce(nxt, last_day).alias("holding_period_end"),
             nxt.isNull().alias("is_terminal_period"),
             F.when(nxt.isNull(), "backtest_end_date").otherwise("next_rebalance_date").alias("holding_period_end_source"),
@@ -143,11 +150,11 @@ def price_asof_forward(positions: DataFrame, adjusted: DataFrame) -> DataFrame:
     return asof_forward(probes, bars, "ticker_bt", "probe_date", "bar_date", ["adj_open", "adj_close"])
 
 
-def period_returns(periods: DataFrame, positions: DataFrame, adjusted: DataFrame, cash_mode: bool = False) -> DataFrame:
-    """Weighted return of each holding period's positions between the adjusted opens at both ends.
+def name_returns(periods: DataFrame, positions: DataFrame, adjusted: DataFrame) -> DataFrame:
+    """Return ``ret`` of each position of each holding period between the adjusted opens at both ends.
 
-    A name is priced when both ends have a bar (valid bars have positive prices). By default the
-    unpriced weight is renormalised away; ``cash_mode`` holds it as cash instead.
+    A name is ``priced`` when both ends have a bar (valid bars have positive prices); ``known_on`` is
+    the day of the later one.
     """
     held = positions.select(
         "cik", "filingmanager_name",
@@ -160,17 +167,29 @@ def period_returns(periods: DataFrame, positions: DataFrame, adjusted: DataFrame
     bars = _one_bar_per_day(adjusted).withColumnRenamed("ticker", "ticker_bt").withColumnRenamed("date", "bar_date")
     quotes = asof_forward(probes, bars, "ticker_bt", "probe_date", "bar_date", ["adj_open", "open"])
     entry = quotes.select("ticker_bt", F.col("probe_date").alias("holding_period_start"),
-                          F.col("adj_open").alias("entry"), F.col("open").alias("entry_open"))
-    exit_ = quotes.select("ticker_bt", F.col("probe_date").alias("holding_period_end"), F.col("adj_open").alias("exit"))
+                          F.col("adj_open").alias("entry"), F.col("open").alias("entry_open"), F.col("bar_date").alias("entry_date"))
+    exit_ = quotes.select("ticker_bt", F.col("probe_date").alias("holding_period_end"), F.col("adj_open").alias("exit"),
+                          F.col("bar_date").alias("exit_date"))
     priced = (F.col("entry") > 0) & (F.col("exit") > 0) & (F.col("entry_open") > 0)
-    priced = F.coalesce(priced, F.lit(False))
-    ret = F.try_divide(F.col("exit"), F.col("entry")) - 1
-    per_name = held.join(entry, ["ticker_bt", "holding_period_start"], "left").join(exit_, ["ticker_bt", "holding_period_end"], "left")
-    sums = per_name.groupBy(*PERIOD_KEY).agg(
+    return (
+        held.join(entry, ["ticker_bt", "holding_period_start"], "left").join(exit_, ["ticker_bt", "holding_period_end"], "left")
+        .select(*PERIOD_KEY, "holding_period_end", "ticker_bt", "weight", F.coalesce(priced, F.lit(False)).alias("priced"),
+                (F.try_divide(F.col("exit"), F.col("entry")) - 1).alias("ret"), F.greatest("entry_date", "exit_date").alias("known_on"))
+    )
+
+
+def period_returns(periods: DataFrame, positions: DataFrame, adjusted: DataFrame, cash_mode: bool = False) -> DataFrame:
+    """Weighted return of each holding period's positions between the adjusted opens at both ends.
+
+    By default the weight of names without prices is renormalised away; ``cash_mode`` holds it as
+    cash instead.
+    """
+    priced = F.col("priced")
+    sums = name_returns(periods, positions, adjusted).groupBy(*PERIOD_KEY).agg(
         F.count(F.lit(1)).alias("n_candidate_names"),
         F.count_if(priced).alias("n_priced_names"),
         F.coalesce(F.sum(F.when(priced, F.col("weight"))), F.lit(0.0)).alias("priced_weight"),
-        F.sum(F.when(priced, F.col("weight") * ret)).alias("_wr"),
+        F.sum(F.when(priced, F.col("weight") * F.col("ret"))).alias("_wr"),
     )
     value = F.col("_wr") if cash_mode else safe_divide("_wr", "priced_weight")
     return periods.join(sums, PERIOD_KEY, "left").select(
@@ -193,26 +212,31 @@ def priced_coverage(returns: DataFrame, min_coverage: float = MIN_PRICED_WEIGHT)
     )
 
 
-def drawdown_from_returns(returns: DataFrame) -> DataFrame:
+def drawdown_from_returns(returns: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Compounded wealth per manager and period and its drawdown from the running peak.
 
     The peak starts at the first wealth, not at 1, so a first-period loss alone is no drawdown.
+    Columns named in ``within`` split the input.
     """
-    running = (Window.partitionBy("cik").orderBy("holding_period_start", "source_periodofreport")
+    running = (Window.partitionBy(*within, "cik").orderBy("holding_period_start", "source_periodofreport")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     valid = returns.where(F.col("period_return").isNotNull())
     wealth = F.product(1 + F.col("period_return")).over(running)
     return (
-        valid.select("cik", "holding_period_start", "source_periodofreport", "period_return", wealth.alias("wealth"))
+        valid.select(*within, "cik", "holding_period_start", "source_periodofreport", "period_return", wealth.alias("wealth"))
         .withColumn("peak", F.max("wealth").over(running))
         .withColumn("drawdown", F.try_divide(F.col("wealth"), F.col("peak")) - 1)
     )
 
 
-def manager_performance(returns: DataFrame) -> DataFrame:
-    """Compounded, annualised and risk-adjusted performance of each manager's period returns."""
+def manager_performance(returns: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Compounded, annualised and risk-adjusted performance of each manager's period returns.
+
+    Columns named in ``within`` split the input into rankings of their own.
+    """
+    manager = [*within, "cik"]
     r = F.col("period_return")
-    stats = returns.groupBy("cik").agg(
+    stats = returns.groupBy(*manager).agg(
         F.min_by("filingmanager_name", F.struct("holding_period_start", "source_periodofreport")).alias("filingmanager_name"),
         F.count(r).alias("n_periods"),
         F.min("holding_period_start").alias("start_date"),
@@ -225,17 +249,17 @@ def manager_performance(returns: DataFrame) -> DataFrame:
         F.avg("priced_weight").alias("avg_priced_weight"),
         F.avg((r > 0).cast("double")).alias("positive_period_rate"),
     ).where(F.col("n_periods") > 0)
-    drawdowns = drawdown_from_returns(returns).groupBy("cik").agg(F.min("drawdown").alias("max_drawdown"))
+    drawdowns = drawdown_from_returns(returns, within).groupBy(*manager).agg(F.min("drawdown").alias("max_drawdown"))
     years = F.greatest(F.datediff("end_date", "start_date") / 365.25, F.lit(1e-9))
     ppy = F.col("n_periods") / F.col("_years")
     cagr = F.when(F.col("cumulative_return") > -1, F.pow(1 + F.col("cumulative_return"), 1 / F.col("_years")) - 1).otherwise(-1.0)
     std = F.col("std_period_return")
     return (
-        stats.join(drawdowns, "cik", "left")
+        stats.join(drawdowns, manager, "left")
         .withColumn("_years", years)
         .withColumn("CAGR", cagr)
         .select(
-            "cik", "filingmanager_name", "n_periods", "start_date", "end_date", "last_periodofreport",
+            *manager, "filingmanager_name", "n_periods", "start_date", "end_date", "last_periodofreport",
             "last_filing_date", "cumulative_return", "CAGR", "mean_period_return", "std_period_return",
             "avg_priced_weight",
             (std * F.sqrt(ppy)).alias("annualized_volatility"),
@@ -251,17 +275,17 @@ LEADERBOARD_COLUMNS = ["rank", "cik", "filingmanager_name", "n_periods", "CAGR",
                        "annualized_sharpe_zero_rf", "max_drawdown", "calmar_ratio", "positive_period_rate"]
 
 
-def manager_leaderboard(performance: DataFrame, min_periods: int = MIN_VALID_PERIODS) -> DataFrame:
+def manager_leaderboard(performance: DataFrame, min_periods: int = MIN_VALID_PERIODS, within: tuple[str, ...] = ()) -> DataFrame:
     """Managers with enough valid periods ranked by Sharpe, then CAGR, then cumulative return.
 
     One row per manager, so the ordered window is bounded by the number of filing institutions.
     """
-    order = Window.orderBy(F.desc_nulls_last("annualized_sharpe_zero_rf"), F.desc_nulls_last("CAGR"),
+    order = Window.partitionBy(*within).orderBy(F.desc_nulls_last("annualized_sharpe_zero_rf"), F.desc_nulls_last("CAGR"),
                            F.desc_nulls_last("cumulative_return"), F.asc("cik"))
     return (
         performance.where(F.col("n_periods") >= min_periods)
         .withColumn("rank", F.row_number().over(order).cast("bigint"))
-        .select(*LEADERBOARD_COLUMNS)
+        .select(*within, *LEADERBOARD_COLUMNS)
     )
 
 

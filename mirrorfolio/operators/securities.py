@@ -124,15 +124,24 @@ def mapping_audit(clean: DataFrame, eligible: DataFrame, mapped: DataFrame) -> D
     return per_file.unionByName(total)
 
 
-def breadth_screen(mapped: DataFrame, threshold: float = BREADTH_LIMIT) -> DataFrame:
-    """Per manager: mean distinct US stocks per report, quarters reported, and whether it passes."""
-    per_report = (
+def report_breadth(mapped: DataFrame, *also: str) -> DataFrame:
+    """Distinct US stocks of each report, with the columns ``also`` that all lines of a report share."""
+    return (
         mapped.where(F.col("exch_code") == "US")
-        .groupBy("source_file", "cik", "periodofreport")
+        .groupBy("source_file", "cik", "periodofreport", *also)
         .agg(F.countDistinct("cusip").alias("breadth"))
     )
+
+
+def breadth_screen(mapped: DataFrame, threshold: float = BREADTH_LIMIT) -> DataFrame:
+    """Per manager: mean distinct US stocks per report, quarters reported, and whether it passes."""
+    return mean_breadth(report_breadth(mapped), threshold)
+
+
+def mean_breadth(reports: DataFrame, threshold: float = BREADTH_LIMIT, within: tuple[str, ...] = ()) -> DataFrame:
+    """The breadth screen over the reports of ``report_breadth``; columns named in ``within`` split them."""
     return (
-        per_report.groupBy("cik")
+        reports.groupBy(*within, "cik")
         .agg(F.avg("breadth").alias("mean_breadth"), F.countDistinct("periodofreport").alias("n_quarters"))
         .withColumn("kept", F.col("mean_breadth") < threshold)
     )

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorfolio.operators import coverage, filings, portfolio, ranking
+from mirrorfolio.operators import coverage, filings, portfolio, ranking, walk_forward
 from mirrorfolio.plans.pipeline import Pipeline
 from mirrorfolio.sources import sinks
 from mirrorfolio.sources.stages import scan_price_history, scan_screened_holdings
@@ -196,6 +196,18 @@ def strategy_job(spark: SparkSession, data_dir: str, out_dir: str, strict: bool
     return daily
 
 
+def walk_forward_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Run every scenario on choices made without looking ahead.
+
+    Writes the daily portfolios, which are returned, and the scenarios that failed with the reason.
+    """
+    known = Pipeline(spark, data_dir)
+    p = Pipeline(spark, data_dir, stages={"scenario_holdings": known.known_cohort_holdings, "price_history": known.price_history})
+    sinks.write_csv(p.run_status.where(F.col("failure").isNotNull()), _out(out_dir, "failed_scenarios"))
+    daily = walk_forward.daily_portfolio(p.strategy_backtest, p.scenarios, p.scenario_holdings)
+    return sinks.write_table(daily, _out(out_dir, "walk_forward_portfolio"))
+
+
 def comparison_job(spark: SparkSession, data_dir: str, out_dir: str, strict: bool = False) -> DataFrame:
     """Run every scenario, join the benchmark, and write the comparison as CSV."""
     p = Pipeline(spark, data_dir, strict=strict)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from mirrorfolio.operators import (
     cohorts, consensus, coverage, eligibility, filings, fundamentals, ownership, performance, portfolio, prices, ranking,
-    securities, temporal,
+    securities, temporal, walk_forward,
 )
 from mirrorfolio.session import apply_settings, materialize
 from mirrorfolio.sources import archives
@@ -275,6 +275,33 @@ class Pipeline:
     def cohort_extracts(self) -> DataFrame:
         return cohorts.cohort_extract_sizes(self.cohort_holdings, self.held_prices)
 
+    # ---- choices from what was known on each decision day ----------------------------------
+    @cached_property
+    def eligible_at_decisions(self) -> DataFrame:
+        return self._stage(walk_forward.eligible_at_decisions(self.latest_filing_per_quarter, self.decision_days))
+
+    @cached_property
+    def decision_days(self) -> DataFrame:
+        return self._stage(walk_forward.decision_days(self.clean_holdings, self.trading_calendar))
+
+    @cached_property
+    def once_eligible_holdings(self) -> DataFrame:
+        """Mapped holdings of every manager that is eligible on some decision day."""
+        managers = self.eligible_at_decisions.select("cik").distinct()
+        return self._stage(securities.mapped_holdings(self.clean_holdings, managers, self.security_map))
+
+    @cached_property
+    def leaderboard_at_decisions(self) -> DataFrame:
+        screened = walk_forward.screened_at_decisions(self.once_eligible_holdings, self.eligible_at_decisions,
+                                                      self.decision_days, self.breadth_limit)
+        positions = self._stage(ranking.filing_positions(ranking.ranking_universe(self.once_eligible_holdings)))
+        returns = walk_forward.returns_at_decisions(positions, self.trading_calendar, self.adjusted_prices, self.decision_days, screened)
+        return self._stage(walk_forward.leaderboard_at_decisions(returns, self.min_valid_periods))
+
+    @cached_property
+    def known_cohort_holdings(self) -> DataFrame:
+        return self._stage(walk_forward.known_cohort_holdings(self.once_eligible_holdings, self.leaderboard_at_decisions, self.scenarios))
+
     # ---- strategy ----------------------------------------------------------------------------
     @cached_property
     def scenarios(self) -> DataFrame:

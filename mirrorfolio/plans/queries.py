@@ -455,3 +455,8 @@ def stock_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Managers holding, entering and leaving each US stock per quarter."""
     p = Pipeline(spark, data_dir)
     return ownership.stock_ownership(p.reported_positions, p.security_map)
+
+
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily portfolios of every scenario, chosen only from what was known on each decision day."""
+    return jobs.walk_forward_job(spark, data_dir, fresh_folder(spark))
