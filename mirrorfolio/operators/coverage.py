@@ -62,7 +62,13 @@ def _grid(universe: DataFrame, current_year: int, first_year: int = FIRST_YEAR)
 
 def price_coverage(universe: DataFrame, history: DataFrame, current: DataFrame,
                    current_year: int = CURRENT_YEAR, stamp: dt.datetime = dt.datetime(2026, 1, 5)) -> DataFrame:
-    """Next log entry per universe ticker and year, profiled from the loaded bars.
+    """Next log entry per universe ticker and year, profiled from the loaded bars."""
+    return log_entries(_grid(universe, current_year), history, current, current_year, stamp)
+
+
+def log_entries(requested: DataFrame, history: DataFrame, current: DataFrame,
+                current_year: int = CURRENT_YEAR, stamp: dt.datetime = dt.datetime(2026, 1, 5)) -> DataFrame:
+    """Next log entry per requested (ticker, year), profiled from the loaded bars.
 
     ``status`` is ok with bars, else retry for the current year and nodata for past years;
     ``attempts`` continues the current log row of the same normalised ticker.
@@ -74,7 +80,7 @@ def price_coverage(universe: DataFrame, history: DataFrame, current: DataFrame,
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
     status = F.when(rows > 0, "ok").when(F.col("year") == current_year, "retry").otherwise("nodata")
     return (
-        _grid(universe, current_year)
+        requested.select("ticker", "year", normalize_ticker("ticker").alias("_key"))
         .join(bars, ["year", "_key"], "left")
         .join(previous, ["year", "_key"], "left")
         .select(

@@ -39,6 +39,11 @@ def ticker_universe(smap: DataFrame) -> DataFrame:
     )
 
 
+def plain_tickers(universe: DataFrame) -> DataFrame:
+    """The tickers of one to five letters and nothing else, which quote sources know without mapping."""
+    return universe.where(F.col("ticker").rlike("^[A-Z]{1,5}$"))
+
+
 def latest_bar_per_day(bars: DataFrame, tie_breaks: tuple[str, ...] = ("close", "open")) -> DataFrame:
     """One bar per exact (ticker, date): the last downloaded, ties to the greater close, then open.
 

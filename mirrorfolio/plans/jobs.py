@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from mirrorfolio.operators import coverage, filings, portfolio, ranking, walk_forward
 from mirrorfolio.plans.pipeline import Pipeline
 from mirrorfolio.sources import sinks
+from mirrorfolio.sources.quote_downloads import scan_quote_downloads
 from mirrorfolio.sources.stages import scan_price_history, scan_screened_holdings
 
 DEFAULT_START = dt.date(2013, 8, 16)
@@ -102,6 +103,22 @@ def incremental_prices_job(spark: SparkSession, data_dir: str, out_dir: str, yea
     return refresh_price_year_job(spark, data_dir, path, year)
 
 
+def load_quotes_job(spark: SparkSession, requests: DataFrame, out_dir: str, log: DataFrame | None = None,
+                    current_year: int = coverage.CURRENT_YEAR, stamp: dt.datetime = dt.datetime(2026, 1, 5)) -> DataFrame:
+    """Load the quote downloads of ``requests`` (path, year, tickers) as bars by year.
+
+    Also writes a log entry for every requested ticker and year; ``log`` is the current download
+    log, whose attempts go on counting.
+    """
+    parts = _out(out_dir, "quotes")
+    sinks.write_by_year(scan_quote_downloads(requests), parts)
+    bars = spark.read.schema(sinks.PRICE_SCHEMA).parquet(parts)
+    asked = requests.select("year", F.explode("tickers").alias("ticker")).distinct()
+    current = spark.createDataFrame([], coverage.COVERAGE_SCHEMA) if log is None else log
+    sinks.write_table(coverage.log_entries(asked, bars, current, current_year, stamp), _out(out_dir, "download_log"))
+    return bars
+
+
 def coverage_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The merged download log after a load run (new profile rows win over stored ones)."""
     p = Pipeline(spark, data_dir)
