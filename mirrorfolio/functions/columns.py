@@ -30,13 +30,13 @@ def normalize_ticker(c: str | Column) -> Column:
     White space is removed everywhere, letters are upper-cased, each of ``/ . _`` becomes ``-``,
     runs of ``-`` collapse into one and leading or trailing ``-`` go; an empty result is null.
     ``' brk.b '`` gives ``BRK-B``, ``'a__/b'`` gives ``A-B`` and ``'--'`` gives null. The rule is
-    idempotent.
+    idempotent. Most tickers are capital letters only and stay as they are after one look.
     """
     s = F.regexp_replace(col_of(c), r"(?U)\s", "")
     s = F.translate(F.upper(s), "/._", "---")
     s = F.regexp_replace(s, "-+", "-")
     s = F.regexp_replace(s, "^-|-$", "")
-    return F.when(s != "", s)
+    return F.when(col_of(c).rlike(r"^[A-Z0-9]+\z"), col_of(c)).when(s != "", s)
 
 
 def clean_upper(c: str | Column) -> Column:

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,5 +81,26 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     folder = ensure_checkpoint_dir(spark).rstrip("/")
     path = f"{folder}/stages/{uuid.uuid4().hex}"
+    _stage_folders.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+_stage_folders: list[str] = []  # written by ``materialize`` in this process
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Delete the stage tables written inside the ``with`` block when it ends.
+
+    Write or collect results inside the block; what still reads a deleted stage fails afterwards.
+    """
+    before = len(_stage_folders)
+    try:
+        yield
+    finally:
+        made = _stage_folders[before:]
+        del _stage_folders[before:]
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
