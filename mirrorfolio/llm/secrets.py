@@ -1,17 +1,18 @@
 """Secret scan with linking of credentials that come in several parts.
 
 Some secrets speak for themselves: assignments to password-like names, cloud access ids and long
-hexadecimal runs. Others are only suspicious: account names, random-looking words, service
-addresses. Those *weak* parts are reported only where parts that complete them lie within
-``REACH`` characters: a secret with an identifier, an identifier with a secret, an endpoint with
-both. The interval join behind that runs inside each text on parts sorted by position.
+hexadecimal runs. Others are only suspicious: account names, short passwords, random-looking
+words, service addresses. Those *weak* parts are reported only where parts that complete them lie
+in the same block of the text or within ``REACH`` characters: a secret with an identifier, an
+identifier with a secret, an endpoint with both. The interval join behind that runs inside each
+text on parts sorted by position.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 REACH = 200
+WIDE_GAP = 80  # blanks that part blocks as an empty line does
 
 BASE_KINDS = ("assign", "access", "hex")
 WEAK_KINDS = ("identifier", "secret", "endpoint")
@@ -26,10 +28,16 @@ WEAK_KINDS = ("identifier", "secret", "endpoint")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_IDENTIFIER = re.compile(r"""\b(?:user(?:name)?|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@+-]{3,64})""", re.A | re.I)
-_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
-_ENDPOINT = re.compile(r"""(?:https?|ftp|ssh|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+|\b(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.-]+(?::[0-9]+)?""", re.A | re.I)
+_IDENTIFIER = re.compile(r"""(?<![A-Za-z])(?:user(?:_?name)?|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@+-]{2,64})""", re.A | re.I)
+_ASSIGNED = re.compile(r"""(?:password|passwd|passphrase|(?<![A-Za-z])(?:pwd|pass)|secret|token|(?:api|access|account|private)[_-]?key)["']?\x20*[:=]\x20*(?:"[^"\n]+"|'[^'\n]+'|[^\s"'<>,;&]+)""", re.A | re.I)
+_LOGIN = re.compile(r"""://([^\s/:@"'<>]+):([^\s/"'<>]+)@""")
+_RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+_ENDPOINT = re.compile(r"""(?:https?|ftp|ssh|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+|(?<![A-Za-z])(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[A-Za-z0-9.-]+(?::[0-9]+)?""", re.A | re.I)
 _MIXED = (re.compile(r"[0-9]"), re.compile(r"[a-z]"), re.compile(r"[A-Z]"))
+_INTERLEAVED = re.compile(r"[0-9][A-Za-z]+[0-9]|[A-Za-z][0-9]+[A-Za-z]")
+_BLANKS = re.compile(r"\s{2,}")
+_SECTION = re.compile(r"^[\x20\t]*\[+[A-Za-z][\w\x20.:\"/-]*\]+[\x20\t\r]*$", re.M)
+_SETTING = re.compile(r"""[\x20\t]*(?:[#;<{}\[\]]|//|(?:export\x20|-\x20)?["']?[\w.-]+["']?[\x20\t]*[:=])""")
 
 
 def base_spans(text: str) -> list[tuple[int, int, str]]:
@@ -39,14 +47,53 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return found + [(*m.span(), "hex") for m in _HEX.finditer(text)]
 
 
+def block_starts(text: str) -> list[int]:
+    """Where the blocks of a text begin, but for the first.
+
+    Empty lines and wide gaps part blocks, but not where settings or comments stand on both
+    sides. A section head like ``[name]`` begins a block too.
+    """
+    starts, last = [m.start() for m in _SECTION.finditer(text)], 0
+    for gap in _BLANKS.finditer(text):
+        if gap[0].count("\n") > 1 or len(gap[0]) >= WIDE_GAP:
+            line = max(last, text.rfind("\n", last, gap.start()) + 1)
+            if not (_SETTING.match(text, line, gap.start()) and _SETTING.match(text, gap.end())):
+                starts.append(gap.end())
+            last = gap.end()
+    return sorted(starts)
+
+
+def weak_spans(text: str) -> list[tuple[int, int, str]]:
+    """(start, end, kind) of parts that are no secret by themselves; those of a kind do not overlap."""
+    logins = list(_LOGIN.finditer(text))
+    names = _apart([m.span() for m in _IDENTIFIER.finditer(text)] + [m.span(1) for m in logins])
+    runs = [m.span() for m in _RANDOM.finditer(text) if _INTERLEAVED.search(m[0]) or all(p.search(m[0]) for p in _MIXED)]
+    keys = [m.span() for m in _ASSIGNED.finditer(text)] + [m.span(2) for m in logins] + [r for r in runs if _free(names, *r)]
+    found = {"identifier": names, "secret": _apart(keys), "endpoint": [m.span() for m in _ENDPOINT.finditer(text)]}
+    return [(*span, kind) for kind, spans in found.items() for span in spans]
+
+
+def _apart(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans by start, without those that begin inside an earlier one."""
+    out: list[tuple[int, int]] = []
+    for start, end in sorted(spans, key=lambda s: (s[0], -s[1])):
+        if not out or out[-1][1] <= start:
+            out.append((start, end))
+    return out
+
+
+def _free(apart: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Whether none of the spans, which do not overlap and are sorted, reaches into start:end."""
+    before = bisect_left(apart, (end,))
+    return not before or apart[before - 1][1] <= start
+
+
 def linked_spans(text: str, base: list[tuple[int, int, str]], reach: int = REACH) -> list[tuple[int, int, str]]:
-    """Weak parts that complementary parts complete within ``reach`` characters.
+    """Weak parts that complementary parts complete in the same block or within ``reach`` characters.
 
     Parts that overlap a base span are that span; base spans count as parts of their role.
     """
-    weak = [(*m.span(), "identifier") for m in _IDENTIFIER.finditer(text)]
-    weak += [(*m.span(), "endpoint") for m in _ENDPOINT.finditer(text)]
-    weak += [(*m.span(), "secret") for m in _RANDOM.finditer(text) if all(p.search(m[0]) for p in _MIXED)]
+    weak = weak_spans(text)
     if not weak:
         return []
     taken = sorted(base)
@@ -60,10 +107,16 @@ def linked_spans(text: str, base: list[tuple[int, int, str]], reach: int = REACH
     parts = {role: sorted((s, e) for s, e, kind in weak if kind == role) for role in WEAK_KINDS}
     parts["identifier"] = sorted(parts["identifier"] + [(s, e) for s, e, kind in base if kind == "access"])
     parts["secret"] = sorted(parts["secret"] + [(s, e) for s, e, kind in base if kind != "access"])
+    if not parts["identifier"] or not parts["secret"]:
+        return []
+    starts = block_starts(text)
+    blocks = {role: {bisect_right(starts, s) for s, _ in spans} for role, spans in parts.items()}
     reached = {role: list(accumulate((e for _, e in spans), max)) for role, spans in parts.items()}
 
     def near(role: str, start: int, end: int) -> bool:
-        """Whether a part of ``role`` reaches into [start - reach, end + reach]."""
+        """Whether a part of ``role`` is in the block of start or reaches into [start - reach, end + reach]."""
+        if bisect_right(starts, start) in blocks[role]:
+            return True
         begun = bisect_left(parts[role], (end + reach + 1,))
         return begun > 0 and reached[role][begun - 1] >= start - reach
 

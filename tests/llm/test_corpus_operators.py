@@ -235,6 +235,21 @@ def test_credentials_are_linked_only_with_their_other_parts(spark):
     assert {s.split(":")[0] for s in got[0].spans.split(",")} == {"identifier", "secret", "endpoint"}
 
 
+def test_ordinary_passwords_are_linked_in_their_block():
+    """Invented credentials."""
+    found = lambda text: {(kind, text[start:end]) for start, end, kind in secrets.linked_spans(text, secrets.base_spans(text))}
+    assert found("user=admin password=hunter2 host=db.example.com") == {("identifier", "user=admin"), ("secret", "password=hunter2"), ("endpoint", "host=db.example.com")}
+    url = "postgres://deploy:hunter2@db/prod"
+    assert found(url) == {("identifier", "deploy"), ("secret", "hunter2"), ("endpoint", url)}
+    assert found("account: deploy with zx8qw3rt6yu1io9pa4sd7f") == {("identifier", "account: deploy"), ("secret", "zx8qw3rt6yu1io9pa4sd7f")}
+    between = "\n".join(f"option_{i} = {i}" for i in range(40))
+    assert found(f"[db]\nDB_USER=admin\n{between}\n\n# the rest\nDB_PASS='p@ss w0rd'\n") == {("identifier", "USER=admin"), ("secret", "PASS='p@ss w0rd'")}
+    assert not found(f"[db]\nuser=admin\n{between}\n[mail]\n{between}\npassword=hunter2")
+    prose = "Nothing is to be seen here. " * 20
+    assert not found(f"user: admin\n\n{prose}\n\npassword: hunter2")
+    assert not found("password=hunter2") and not found("username=john_smith_1970_the_2nd_of_3b")
+
+
 def test_nearest_neighbours_recall_and_odd_vectors(spark):
     rng = np.random.default_rng(1)
     points = rng.normal(size=(1500, 16)).astype(np.float32)
