@@ -14,6 +14,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mirrorfolio.session import materialize
+
 MOST_TRAINING_URLS = 20_000
 
 #: Words of host names that mark an address as unwanted when no labels are at hand.
@@ -40,6 +42,10 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
     return out
 
 
+def _suffix(host: Column) -> Column:
+    return F.substring_index(host, ".", -1)
+
+
 def _lexical(urls: DataFrame) -> DataFrame:
     """Adds the features that need only the address itself, and its suffix."""
     url = F.coalesce(F.col("url"), F.lit(""))
@@ -50,7 +56,7 @@ def _lexical(urls: DataFrame) -> DataFrame:
     return (
         urls.withColumns({"host": host, "path": path})
         .withColumns({
-            "suffix": F.substring_index("host", ".", -1),
+            "suffix": _suffix(F.col("host")),
             "length": F.length(url).cast("double"),
             "host_length": F.length("host").cast("double"),
             "labels": F.regexp_count("host", F.lit(r"\.")).cast("double"),
@@ -78,26 +84,30 @@ class UrlClassifier:
 
     @classmethod
     def fit(cls, labelled: DataFrame, most: int = MOST_TRAINING_URLS, rounds: int = 10, depth: int = 3) -> UrlClassifier:
-        """Train on (url, label). Of distinct addresses, the ``most`` first by hash take part.
+        """Train on (url, label). The suffix statistics count all distinct addresses; the trees
+        learn from the ``most`` first of them by hash.
 
         With labels of one class only there is nothing to learn, and that class is the answer.
         """
-        sample = labelled.where("url is not null and label in (0, 1)").groupBy("url").agg(F.max("label").alias("label"))
-        sample = _lexical(sample.orderBy(F.xxhash64("url"), "url").limit(most)).cache()
+        distinct = labelled.where("url is not null and label in (0, 1)").groupBy("url").agg(F.max("label").alias("label"))
+        suffix = _suffix(host_and_path(F.col("url"))[0]).alias("suffix")
+        counts = materialize(distinct.groupBy(suffix).agg(F.count("*").alias("n"), F.sum("label").alias("n_unwanted")))
+        usual = counts.agg(F.coalesce(F.sum("n_unwanted") / F.sum("n"), F.lit(0.0))).first()[0]
+        suffixes = counts.select("suffix", ((F.col("n_unwanted") + 5 * F.lit(usual)) / (F.col("n") + 5)).alias("suffix_rate"))
+        sample = _lexical(distinct.orderBy(F.xxhash64("url"), "url").limit(most)).cache()
         total, unwanted = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
-        usual = unwanted / max(1, total)
-        suffixes = sample.groupBy("suffix").agg(((F.sum("label") + 5 * F.lit(usual)) / (F.count("*") + 5)).alias("suffix_rate"))
         if unwanted in (0, total):
-            return cls(None, suffixes, float(usual))
-        rows = sample.join(F.broadcast(suffixes), "suffix").withColumn("weight", F.when(F.col("label") == 1, 0.5 / usual).otherwise(0.5 / (1 - usual)))
+            return cls(None, suffixes, usual)
+        share = unwanted / total
+        rows = sample.join(suffixes, "suffix").withColumn("weight", F.when(F.col("label") == 1, 0.5 / share).otherwise(0.5 / (1 - share)))
         learner = GBTClassifier(labelCol="label", weightCol="weight", maxIter=rounds, maxDepth=depth, seed=1)
-        return cls(learner.fit(_assembled(rows)), suffixes, float(usual))
+        return cls(learner.fit(_assembled(rows)), suffixes, usual)
 
     def verdicts(self, urls: DataFrame) -> DataFrame:
         """``urls`` (with url) and its host, path and ``unwanted``, whether the trees reject it."""
         kept = [c for c in urls.columns if c not in ("host", "path", "unwanted")]
-        rows = _lexical(urls.select(*kept)).join(F.broadcast(self.suffixes), "suffix", "left").fillna(self.usual, ["suffix_rate"])  # one row a suffix of the sample
-        judged = self.trees.transform(_assembled(rows)).withColumn("unwanted", F.col("prediction") == 1) if self.trees else rows.withColumn("unwanted", F.lit(self.usual == 1))
+        rows = _lexical(urls.select(*kept)).join(self.suffixes, "suffix", "left").fillna(self.usual, ["suffix_rate"])
+        judged = self.trees.transform(_assembled(rows)).withColumn("unwanted", F.col("prediction") == 1) if self.trees else rows.withColumn("unwanted", F.lit(self.usual >= 0.5))
         return judged.select(*kept, "host", "path", "unwanted")
 
 

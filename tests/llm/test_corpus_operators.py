@@ -295,6 +295,18 @@ def test_url_rules_and_classifier(spark):
     assert all((got[i].verdict == "block") == (i % 7 < 3) for i in range(210))
 
 
+def test_suffix_rates_count_all_labelled_addresses(spark):
+    """Invented addresses, of which the trees see a small part."""
+    rows = [(f"http://h{i}.example.{'rare' if i % 50 == 0 else 'com'}/", int(i % 50 == 0 or i % 3 == 0)) for i in range(1000)]
+    usual = sum(label for _, label in rows) / 1000
+    classifier = url_filter.UrlClassifier.fit(spark.createDataFrame(rows + rows[:90], "url string, label int"), most=60, rounds=1)
+    want = {}
+    for suffix in ("rare", "com"):
+        labels = [label for url, label in rows if url.endswith(f".{suffix}/")]
+        want[suffix] = pytest.approx((sum(labels) + 5 * usual) / (len(labels) + 5))
+    assert {r.suffix: r.suffix_rate for r in classifier.suffixes.collect()} == want
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], DOCS)
     items, labels = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([(1, 1)], "doc_id long, toxic int")
