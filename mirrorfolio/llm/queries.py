@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorfolio.llm import decontamination, mixing, near_duplicates, neighbours, page_text, pii, secrets, sharding, toxicity, url_filter
+from mirrorfolio.llm import (
+    decontamination, mixing, near_duplicates, neighbours, page_text, pii, secrets, sharding, substring_dedup, toxicity, url_filter, whitening,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +80,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page."""
     return page_text.extract_text(_table(spark, folder, "pages"), page_text.trained_labeller())
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document earlier documents hold already, and a digest of the rest."""
+    return substring_dedup.repeated_passages(_table(spark, folder, "documents")).select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of every vector along the main directions; ``deviation`` is null beyond 64 bits."""
+    white = whitening.whiten(_table(spark, folder, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))

@@ -14,9 +14,14 @@ import pyarrow as pa
 
 SLICE_BYTES = 4 << 20  # texts of one slice, which bounds a task's memory; a longer text is a slice alone
 
-_FOLD = np.zeros(256, np.uint8)
-_FOLD[np.r_[48:58, 97:123, 128:256]] = np.r_[48:58, 97:123, 128:256]
-_FOLD[65:91] = np.arange(97, 123)
+# What each byte counts as; 0 ends a word.
+LETTERS = np.zeros(256, np.uint8)
+LETTERS[np.r_[48:58, 97:123, 128:256]] = np.r_[48:58, 97:123, 128:256]
+LETTERS[65:91] = np.arange(97, 123)
+# Words as they stand between white space; a zero byte takes the free place of the space.
+UNSPACED = np.arange(256, dtype=np.uint8)
+UNSPACED[0] = 32
+UNSPACED[np.r_[9:14, 32]] = 0
 _MASK = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [(1 << 64) - 1], np.uint64)
 
 
@@ -43,12 +48,13 @@ def slices(texts: list[bytes | None]) -> Iterator[tuple[int, int]]:
 class Words:
     """The words of some texts: their codes, and where each text's words begin.
 
-    ``codes[first[i]:first[i + 1]]`` are the words of text ``i``; a null text has none.
+    ``codes[first[i]:first[i + 1]]`` are the words of text ``i``; a null text has none. ``kind``
+    says which bytes form words and which of them count as equal.
     """
 
-    def __init__(self, texts: list[bytes | None]):
+    def __init__(self, texts: list[bytes | None], kind: np.ndarray = LETTERS):
         lengths = np.fromiter((len(t or b"") + 1 for t in texts), np.int64, len(texts))
-        data = _FOLD[np.frombuffer(b"\n".join([t or b"" for t in texts]) + b"\n" * 9, np.uint8)]
+        data = kind[np.frombuffer(b"\n".join([t or b"" for t in texts]) + b"\n" * 9, np.uint8)]
         inside = data != 0
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         if inside[0]:
