@@ -56,7 +56,7 @@ def test_repeated_passages_equal_all_windows(spark):
     got = substring_dedup.repeated_passages(spark.createDataFrame(rows, DOCS).repartition(5)).collect()
     assert sorted((str(r.doc_id), r.n_words, r.n_removed, r.kept_sha256, r.kept_text) for r in got) == sorted(want)
     assert sum(x[2] > 0 for x in want) > 30
-    texts = {doc: [" ".join(split(r[1])) for r in rows if r[0] == doc] for doc in first.values()}
+    texts = {doc: [" ".join(split(r[1])) for r in rows if r[0] == doc] for doc in set(first.values())}
     for doc, text, *_ in rows[8:90]:
         for start, end, source in next(r.spans for r in got if r.doc_id == doc):
             assert source < doc and end - start >= 13
