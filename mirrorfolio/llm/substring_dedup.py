@@ -25,20 +25,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirrorfolio.llm.words import UNSPACED, Words, byte_texts, mix, slices
+from mirrorfolio.llm.words import UNSPACED, Words, byte_texts, slices
 from mirrorfolio.session import materialize
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 6
+BASE = 0x9E3779B97F4A7C15
 
 
 def _runs(codes: np.ndarray, width: int) -> np.ndarray:
-    """Codes of all runs of ``width`` successive words, put together from halves."""
+    """Codes of all runs of ``width`` successive words: a polynomial in their codes, put together from halves."""
+    if len(codes) < width:
+        return codes[:0]
     if width == 1:
         return codes
-    half = _runs(codes, width // 2)
-    runs = mix(half[: len(half) - width // 2] * np.uint64(31) + half[width // 2 :])
-    return runs if width % 2 == 0 else mix(runs[:-1] * np.uint64(37) + codes[width - 1 :])
+    size = width // 2
+    half = _runs(codes, size)
+    runs = half[: len(half) - size] * np.uint64(pow(BASE, size, 1 << 64)) + half[size:]
+    return runs if width % 2 == 0 else runs[:-1] * np.uint64(BASE) + codes[width - 1 :]
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -49,11 +53,9 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - span)], values[width - span :])
 
 
-def _windows(codes: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all windows of a text, and the anchor of each; none if the text is shorter."""
-    if len(codes) < window:
-        return codes[:0], codes[:0]
-    return _runs(codes, window), _least(_runs(codes, anchor), window - anchor + 1)
+def _anchors(codes: np.ndarray, window: int, anchor: int) -> np.ndarray:
+    """The anchor of each window of a text; none if the text is shorter than a window."""
+    return _least(_runs(codes, anchor), window - anchor + 1) if len(codes) >= window else codes[:0]
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes | None], Words]]:
@@ -76,7 +78,7 @@ def _anchors_of(window: int, anchor: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, _, words in _texts(batches):
             ends = zip(words.first[:-1], words.first[1:])
-            yield _pairs(rows.column("doc_id"), [np.unique(_windows(words.codes[a:b], window, anchor)[1]) for a, b in ends], "anchor")
+            yield _pairs(rows.column("doc_id"), [np.unique(_anchors(words.codes[a:b], window, anchor)) for a, b in ends], "anchor")
 
     return run
 
@@ -88,8 +90,8 @@ def _windows_of(window: int, anchor: int) -> Callable:
         for rows, _, words in _texts(batches):
             found = []
             for a, b, wanted in zip(words.first[:-1], words.first[1:], rows.column("anchors")):
-                codes, anchors = _windows(words.codes[a:b], window, anchor)
-                found.append(np.unique(codes[np.isin(anchors, wanted.values.to_numpy().view(np.uint64))]))
+                shared = np.isin(_anchors(words.codes[a:b], window, anchor), wanted.values.to_numpy().view(np.uint64))
+                found.append(np.unique(_runs(words.codes[a:b], window)[shared]))
             yield _pairs(rows.column("doc_id"), found, "code")
 
     return run
@@ -118,7 +120,7 @@ def factors(codes: np.ndarray, known: np.ndarray, sources: np.ndarray, window: i
 SPANS = "array<struct<start:int,end:int,source:bigint>>"
 
 
-def _parse(window: int, anchor: int) -> Callable:
+def _parse(window: int) -> Callable:
     """Function for mapInArrow: text and windows found elsewhere to spans and what is left."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,7 +129,7 @@ def _parse(window: int, anchor: int) -> Callable:
             for n, (text, found) in enumerate(zip(texts, rows.column("found"))):
                 parsed = []
                 if found.is_valid:
-                    codes = _windows(words.codes[words.first[n] : words.first[n + 1]], window, anchor)[0]
+                    codes = _runs(words.codes[words.first[n] : words.first[n + 1]], window)
                     known, sources = (found.values.field(name).to_numpy() for name in ("code", "source"))
                     parsed = factors(codes, known.view(np.uint64), sources, window)
                 kept, at, whole = [], 0, (text or b"").split()  # splits at the bytes that end a word here
@@ -169,5 +171,5 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int =
     index = windows.groupBy("code").agg(F.min("doc_id").alias("source"))
     found = windows.join(index, "code").where("source < doc_id").groupBy("doc_id").agg(F.collect_set(F.struct("code", "source")).alias("found"))
     return docs.join(found, "doc_id", "left").mapInArrow(
-        _parse(window, anchor), f"doc_id long, n_words long, n_removed long, spans {SPANS}, kept_text string, kept_sha256 string"
+        _parse(window), f"doc_id long, n_words long, n_removed long, spans {SPANS}, kept_text string, kept_sha256 string"
     )
