@@ -102,5 +102,20 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
         made = _stage_folders[before:]
         del _stage_folders[before:]
         for path in made:
-            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            _delete_stage(spark, path)
+
+
+@contextmanager
+def short_stage(df: DataFrame) -> Iterator[DataFrame]:
+    """A stage table for the length of a ``with`` block, for what the next stages need and the result does not."""
+    made = materialize(df)
+    path = _stage_folders.pop()
+    try:
+        yield made
+    finally:
+        _delete_stage(df.sparkSession, path)
+
+
+def _delete_stage(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
