@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorfolio.llm.words import UNSPACED, Words, byte_texts, slices
-from mirrorfolio.session import materialize
+from mirrorfolio.session import materialize, short_stage
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 6
@@ -164,10 +164,10 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, anchor: int =
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     known = docs.where("doc_id is not null")
-    pairs = materialize(known.mapInArrow(_anchors_of(window, anchor), "doc_id long, anchor long"))
-    shared = pairs.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    asked = pairs.join(shared, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    windows = materialize(known.join(asked, "doc_id").mapInArrow(_windows_of(window, anchor), "doc_id long, code long"))
+    with short_stage(known.mapInArrow(_anchors_of(window, anchor), "doc_id long, anchor long")) as pairs:
+        shared = pairs.groupBy("anchor").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+        asked = pairs.join(shared, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+        windows = materialize(known.join(asked, "doc_id").mapInArrow(_windows_of(window, anchor), "doc_id long, code long"))
     index = windows.groupBy("code").agg(F.min("doc_id").alias("source"))
     found = windows.join(index, "code").where("source < doc_id").groupBy("doc_id").agg(F.collect_set(F.struct("code", "source")).alias("found"))
     return docs.join(found, "doc_id", "left").mapInArrow(

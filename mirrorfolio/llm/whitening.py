@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirrorfolio.llm.vectors import SCALE, exact_products, integer_vectors, matrix
-from mirrorfolio.session import materialize
+from mirrorfolio.session import short_stage
 
 COMPONENTS = 4
 FAN_IN = 64
@@ -177,7 +177,11 @@ def _reduce(groups: pa.Table) -> pa.Table:
 
 def fit(x: DataFrame, components: int = COMPONENTS) -> dict[int, Whitening]:
     """The whitening of each vector length, from the distinct vectors among ``x`` (column x, array<int>)."""
-    distinct = materialize(x.select("x").where(F.size("x") > 0).distinct())
+    with short_stage(x.select("x").where(F.size("x") > 0).distinct()) as distinct:
+        return _fit(distinct, components)
+
+
+def _fit(distinct: DataFrame, components: int) -> dict[int, Whitening]:
     sums: dict[int, dict[int, tuple[int, int]]] = {}
     totals = distinct.select(F.size("x").alias("width"), F.posexplode("x")).groupBy("width", "pos").agg(F.sum("col").alias("sum"), F.count("*").alias("n"))
     for width, pos, total, n in totals.collect():  # one row for each component
