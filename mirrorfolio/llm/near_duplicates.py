@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mirrorfolio.llm.words import Words, byte_texts, mix, slices
@@ -52,7 +52,7 @@ def _set_key(text: bytes | None, shingles: np.ndarray) -> int:
 
 
 def _signatures(width: int, bands: int, rows: int):
-    """Function for mapInArrow: doc_id and text to doc_id, text_key, n_shingles and band codes."""
+    """Function for mapInArrow: doc_id, row_key and text to doc_id, row_key, text_key, n_shingles and band codes."""
     factors = mix(np.arange(1, bands * rows + 1, dtype=np.uint64)) | np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,8 +74,8 @@ def _signatures(width: int, bands: int, rows: int):
                         codes[full, band] = code
                 lists = pa.ListArray.from_arrays(np.r_[0, np.cumsum(np.where(sizes > 0, bands, 0))].astype(np.int32), codes[full].view(np.int64).ravel())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id")[start:end].cast(pa.int64()), pa.array(keys, pa.int64()), pa.array(sizes), lists],
-                    names=["doc_id", "text_key", "n_shingles", "bands"],
+                    [batch.column("doc_id")[start:end], batch.column("row_key")[start:end], pa.array(keys, pa.int64()), pa.array(sizes), lists],
+                    names=["doc_id", "row_key", "text_key", "n_shingles", "bands"],
                 )
 
     return run
@@ -196,14 +196,26 @@ def near_duplicates(
     documents whose similarity reaches ``similarity``, copies included.
 
     A text of fewer than ``width`` words has one n-gram, all its words. Texts without words,
-    null counted as empty, link only to equal texts. Repeated rows count as copies. A row
-    without doc_id links only to copies of its text. Other columns are ignored.
+    null counted as empty, link only to equal texts. Repeated rows count as copies, and so do texts
+    that share a doc_id or have none; class_id is null where no document of a class has one. Other
+    columns are ignored.
     """
+    return _classified(docs, similarity, width, recall, block_shingles).select("doc_id", "text_key", "class_id", "n_links")
+
+
+def _row_key() -> Column:
+    """Tells rows of different ids or texts apart, also where ids repeat or are missing."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
+def _classified(docs: DataFrame, similarity: float = MIN_SIMILARITY, width: int = SHINGLE_WORDS, recall: float = RECALL,
+                block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
+    """``near_duplicates`` with row_key and root, the least text_key of the class."""
     bands, rows = banding(similarity, recall)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signed = materialize(docs.mapInArrow(_signatures(width, bands, rows), "doc_id long, text_key long, n_shingles long, bands array<long>"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _row_key().alias("row_key"), "text")
+    signed = materialize(docs.mapInArrow(_signatures(width, bands, rows), "doc_id long, row_key long, text_key long, n_shingles long, bands array<long>"))
     texts = materialize(
-        signed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_docs"), F.max("n_shingles").alias("n_shingles"), F.min("bands").alias("bands"))
+        signed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.count("*").alias("n_docs"), F.max("n_shingles").alias("n_shingles"), F.min("bands").alias("bands"))
     )
     placed = texts.where("n_shingles > 0").select("text_key", "n_shingles", F.posexplode("bands").alias("band", "code"))
     buckets = (
@@ -222,9 +234,9 @@ def near_duplicates(
         .groupBy("text_key")
         .agg(F.collect_list("place").alias("places"))
     )
-    wanted = places.join(texts.select("text_key", "doc_id", "n_docs", "bands"), "text_key")
+    wanted = places.join(texts.select("text_key", "row_key", "n_docs", "bands"), "text_key")
     compared = materialize(
-        docs.join(wanted, "doc_id")
+        docs.join(wanted, "row_key")
         .select("text_key", "n_docs", "bands", "places", "text")
         .mapInArrow(_shingle_rows(width), "text_key long, n_docs long, bands array<long>, places array<struct<band:int,code:long,block:int,left:int,right:int>>, shingles binary")
         .select("text_key", "n_docs", "bands", "shingles", F.inline("places"))
@@ -240,14 +252,16 @@ def near_duplicates(
         .withColumn("root", F.coalesce("root", "text_key"))
     )
     least = grouped.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    known = grouped.join(least, "root").select("text_key", "class_id", (F.coalesce("n_links", F.lit(0)) + F.col("n_docs") - 1).alias("n_links"))
-    return signed.select("doc_id", "text_key").join(known, "text_key").select("doc_id", "text_key", "class_id", "n_links")
+    known = grouped.join(least, "root").select("text_key", "root", "class_id", (F.coalesce("n_links", F.lit(0)) + F.col("n_docs") - 1).alias("n_links"))
+    return signed.select("doc_id", "row_key", "text_key").join(known, "text_key")
 
 
 def keep_one_of_each(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` with one document, that of the smallest doc_id, for each near-duplicate class.
+    """``docs`` with one row for each near-duplicate class: that of the smallest doc_id, or any if none has one.
 
-    Keeps all columns. Rows without doc_id stay; of rows that repeat a doc_id one stays.
+    Keeps all columns. Texts of different classes stay, also where they share a doc_id or have none.
     """
-    kept = near_duplicates(docs, **settings).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = _classified(docs, **settings).groupBy("root").agg(F.min(order).alias("least")).select(F.col("least.row_key").alias("kept_row"))
+    keyed = docs.select(_row_key().alias("kept_row"), F.struct("*").alias("row"))
+    return keyed.join(kept, "kept_row", "left_semi").dropDuplicates(["kept_row"]).select("row.*")

@@ -73,6 +73,17 @@ def test_one_document_of_each_class_stays(spark):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(classes)
 
 
+def test_texts_that_share_an_id_or_have_none_are_told_apart(spark):
+    unique, base = " ".join(f"u{i}" for i in range(40)), [f"w{i}" for i in range(100)]
+    near = [" ".join(base[:k] + ["other"] + base[k + 1 :]) for k in (0, 99)]
+    rows = [(1, unique), (1, near[0]), (2, " ".join(base)), (None, near[1]), (None, near[1]), (None, "z " + unique[:9])]
+    docs = spark.createDataFrame([(*r, None, None) for r in rows], DOCS)
+    links = {(r.doc_id, r.class_id, r.n_links) for r in near_duplicates.near_duplicates(docs).collect()}
+    assert links == {(1, 1, 0), (1, 1, 3), (2, 1, 3), (None, 1, 3), (None, None, 0)}
+    assert sorted(r.text for r in near_duplicates.keep_one_of_each(docs).collect()) == sorted([unique, near[0], rows[-1][1]])
+    assert near_duplicates.keep_one_of_each(docs.where("false")).count() == 0
+
+
 def test_banding_reaches_its_recall():
     bands, rows = near_duplicates.banding(0.8, 0.9999)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.9999 and bands * rows <= near_duplicates.MOST_HASHES
