@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,6 +54,38 @@ def upsert_coverage(log: DataFrame) -> DataFrame:
     return _latest_per_key(log.select(*COVERAGE_COLUMNS))
 
 
+NOTHING_YET = "no_price_data_yet_for_live_year"
+NOTHING_AT_ALL = "no_price_data_for_full_year"
+
+
+def load_outcomes(attempts: DataFrame, current_year: int = CURRENT_YEAR, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Status of every ticker-year, replayed from its download attempts, failed ones included.
+
+    ``attempts`` has year, ticker, updated_at, turn (orders attempts of one instant), found (whether the
+    attempt brought data) and error (null if it did not fail). Data settles a ticker-year as ok. Finding
+    nothing settles a past year as nodata; the current year may still fill, so it stays at retry.
+    Failures stay at retry until the last allowed attempt, which gives a past year up as nodata. What
+    follows a settled status or the last allowed attempt is ignored.
+
+    Returns the status, the attempts counted, and the error and stamp of the last one. Tickers are
+    compared in join-key form. Only the first ``max_attempts`` of a ticker-year are ever sorted on.
+    """
+    past = F.col("year") != current_year
+    order = Window.partitionBy("year", "ticker").orderBy("updated_at", "turn")
+    nothing = ~F.col("found") & F.col("error").isNull()
+    settled = F.col("found") | (nothing & past) | (F.col("nth") == max_attempts)
+    counted = (
+        attempts.withColumn("ticker", normalize_ticker("ticker")).where(F.col("ticker").isNotNull())
+        .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= max_attempts)
+        .groupBy("year", "ticker")
+        .agg(F.coalesce(F.min(F.when(settled, F.struct("nth", "found", "error", "updated_at"))), F.max(F.struct("nth", "found", "error", "updated_at"))).alias("last"))
+        .select("year", "ticker", "last.*")
+    )
+    status = F.when(F.col("found"), "ok").when(past & (nothing | (F.col("nth") == max_attempts)), "nodata").otherwise("retry")
+    reason = F.when(F.col("found"), None).when(nothing, F.when(past, NOTHING_AT_ALL).otherwise(NOTHING_YET)).otherwise(F.col("error"))
+    return counted.select("year", "ticker", status.alias("status"), F.col("nth").alias("attempts"), reason.alias("last_error"), "updated_at")
+
+
 def _grid(universe: DataFrame, current_year: int, first_year: int = FIRST_YEAR) -> DataFrame:
     """Universe tickers times the years to cover, generated per ticker (no join)."""
     return universe.select("ticker", F.explode(F.sequence(F.lit(first_year), F.lit(current_year))).alias("year")) \

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorfolio.operators import coverage, filings, portfolio, ranking, walk_forward
+from mirrorfolio.operators import corporate_actions, coverage, filings, known_reports, portfolio, ranking, value_units, walk_forward
 from mirrorfolio.plans.pipeline import Pipeline
 from mirrorfolio.sources import sinks
 from mirrorfolio.sources.quote_downloads import scan_quote_downloads
@@ -50,6 +50,32 @@ def cleaning_audit_job(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     return filings.cleaning_audit(judged)
 
 
+def known_holdings_job(spark: SparkSession, data_dir: str, out_dir: str, days: list[dt.date] | None = None) -> DataFrame:
+    """Write the history of what each report said; returns it, or what was known on each of ``days``."""
+    history = sinks.write_table(Pipeline(spark, data_dir).holdings_as_known, _out(out_dir, "holdings_as_known"))
+    return history if days is None else known_reports.known_on(history, days)
+
+
+def value_unit_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Find the unit of every filing; writes the holding lines in dollars and a report of the repaired filings."""
+    p = Pipeline(spark, data_dir)
+    sinks.write_table(value_units.lines_in_dollars(p.tables.filing_lines, p.value_units), _out(out_dir, "lines_in_dollars"))
+    repaired = p.value_units.where(F.col("status") == "repaired").join(p.parsed_submissions, "accession_number")
+    sinks.write_csv(repaired, _out(out_dir, "repaired_filings"))
+    return p.value_units
+
+
+def identifier_succession_job(positions: DataFrame, out_dir: str) -> DataFrame:
+    """The successor and current identifier of every cusip among ``positions`` (see ``Pipeline.reported_positions``), as a table."""
+    return sinks.write_table(corporate_actions.identifier_succession(positions), _out(out_dir, "identifier_succession"))
+
+
+def split_adjusted_job(positions: DataFrame, out_dir: str) -> DataFrame:
+    """Write the stock splits that ``positions`` show; returns the position changes net of them."""
+    splits = sinks.write_table(corporate_actions.inferred_splits(positions), _out(out_dir, "inferred_splits"))
+    return corporate_actions.split_adjusted_changes(positions, splits)
+
+
 def whitelist_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The eligible manager list as a table."""
     p = Pipeline(spark, data_dir)
@@ -125,6 +151,11 @@ def coverage_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     return sinks.write_table(p.refresh_coverage_log, _out(out_dir, "coverage_log"))
 
 
+def load_outcomes_job(attempts: DataFrame, out_dir: str, current_year: int = coverage.CURRENT_YEAR) -> DataFrame:
+    """The status of every ticker-year replayed from its download ``attempts``, as a table."""
+    return sinks.write_table(coverage.load_outcomes(attempts, current_year), _out(out_dir, "load_outcomes"))
+
+
 def current_coverage_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The stored download log merged to one current row per year and ticker."""
     p = Pipeline(spark, data_dir)

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirrorfolio.operators import (
-    cohorts, consensus, coverage, eligibility, filings, fundamentals, ownership, performance, portfolio, prices, ranking,
-    securities, temporal, walk_forward,
+    cohorts, consensus, coverage, eligibility, filings, full_universe, fundamentals, known_reports, ownership, performance,
+    portfolio, prices, ranking, securities, temporal, value_units, walk_forward,
 )
 from mirrorfolio.session import apply_settings, materialize
 from mirrorfolio.sources import archives
@@ -89,6 +89,16 @@ class Pipeline:
     def reported_positions(self) -> DataFrame:
         return ownership.reported_positions(self.clean_holdings)
 
+    @cached_property
+    def holdings_as_known(self) -> DataFrame:
+        return known_reports.holdings_as_known(known_reports.report_versions(self.parsed_submissions), self.tables.filing_lines)
+
+    @cached_property
+    def value_units(self) -> DataFrame:
+        lines = self.tables.filing_lines
+        prices_then = value_units.period_end_prices(self.parsed_submissions, lines, self.security_map, self.price_history)
+        return self._stage(value_units.value_units(self.parsed_submissions, lines, prices_then))
+
     @cached_property
     def latest_filing_per_quarter(self) -> DataFrame:
         return filings.latest_filing_per_quarter(self.clean_holdings)
@@ -210,6 +220,15 @@ class Pipeline:
     def ranking_universe(self) -> DataFrame:
         return ranking.ranking_universe(self.screened_holdings)
 
+    @cached_property
+    def disclosed_stock_lines(self) -> DataFrame:
+        t = self.tables
+        return self._stage(full_universe.disclosed_stock_lines(self.chosen_filings, t.filing_covers, t.filing_lines, t.security_listings))
+
+    @cached_property
+    def conditional_universe(self) -> DataFrame:
+        return full_universe.conditional_universe(self.disclosed_stock_lines)
+
     @cached_property
     def universe_diagnostics(self) -> DataFrame:
         return ranking.universe_diagnostics(self.screened_holdings)

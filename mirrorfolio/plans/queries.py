@@ -460,3 +460,19 @@ def stock_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily portfolios of every scenario, chosen only from what was known on each decision day."""
     return jobs.walk_forward_job(spark, data_dir, fresh_folder(spark))
+
+
+def holdings_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each holdings report said over time, as intervals of days."""
+    history = jobs.known_holdings_job(spark, data_dir, fresh_folder(spark))
+    return history.select("accession_number", "cik", "periodofreport", "known_from", "known_to", "cusip", "shares", "value")
+
+
+def value_unit_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unit in which each filing reports its values, and their sum in dollars."""
+    return jobs.value_unit_job(spark, data_dir, fresh_folder(spark))
+
+
+def conditional_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranking universe from the full disclosed portfolios of all managers."""
+    return Pipeline(spark, data_dir).conditional_universe

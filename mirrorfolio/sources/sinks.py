@@ -68,10 +68,10 @@ def write_by_year(df: DataFrame, path: str, mode: str = "fresh") -> None:
 
 def consolidate_prices(spark: SparkSession, parts_path: str, path: str) -> DataFrame:
     """Merge the year partitions into one table with the fixed price schema."""
-    parts = spark.read.parquet(parts_path)
+    parts = spark.read.schema(PRICE_SCHEMA).parquet(parts_path)  # without any bars there are no files to infer it from
     typed = parts.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PRICE_SCHEMA.fields])
     typed.repartitionByRange("ticker", "date").sortWithinPartitions("ticker", "date").write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(PRICE_SCHEMA).parquet(path)
 
 
 def overwrite_year(spark: SparkSession, fresh: DataFrame, prices_path: str, year: int) -> DataFrame:

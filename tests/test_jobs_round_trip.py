@@ -89,3 +89,9 @@ def test_coverage_report_of_an_older_run_gets_null_columns(spark, tmp_path):
     assert rows[0].ticker == " abc" and rows[0].rows is None and rows[0].last_error is None
     assert rows[0].updated_at.microsecond == 123456 and str(rows[0].min_date) == "2024-01-02"
     assert rows[1].attempts is None and rows[1].min_date is None and rows[1].status == "retry"
+
+
+def test_price_dataset_without_bars_reads_back_empty(spark, tmp_path):
+    sinks.write_by_year(spark.createDataFrame([], sinks.PRICE_SCHEMA), str(tmp_path / "parts"))
+    merged = sinks.consolidate_prices(spark, str(tmp_path / "parts"), str(tmp_path / "prices"))
+    assert merged.count() == 0 and merged.schema == sinks.PRICE_SCHEMA
