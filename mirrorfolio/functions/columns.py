@@ -57,6 +57,11 @@ def finite_or_null(c: str | Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
+def flag(c: str | Column) -> Column:
+    """True for 1, TRUE, T, Y and YES in any case, false for everything else, null included."""
+    return F.coalesce(F.upper(strip_ws(col_of(c).cast("string"))).isin("1", "TRUE", "T", "Y", "YES"), F.lit(False))
+
+
 def positive(c: str | Column) -> Column:
     """True only for a finite number above zero (NaN and null are not positive)."""
     x = finite_or_null(c)

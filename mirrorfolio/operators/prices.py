@@ -28,15 +28,14 @@ def _order_key(c: str):
     return F.struct((x.isNotNull() & ~F.isnan(x)).alias("known"), F.when(~F.isnan(x), x).alias("v"))
 
 
-def ticker_universe(smap: DataFrame) -> DataFrame:
-    """Distinct stripped, upper-cased tickers of common-stock listings in the security map."""
+def ticker_universe(smap: DataFrame, limit: int | None = None) -> DataFrame:
+    """Distinct stripped, upper-cased tickers of common-stock listings in the security map.
+
+    ``limit`` keeps the first tickers in order, for a trial load.
+    """
     common = F.upper(F.trim(F.col("security_type"))) == "COMMON STOCK"
-    return (
-        smap.where(common)
-        .select(clean_upper("ticker").alias("ticker"))
-        .where(F.col("ticker").isNotNull())
-        .distinct()
-    )
+    tickers = smap.where(common).select(clean_upper("ticker").alias("ticker")).where(F.col("ticker").isNotNull()).distinct()
+    return tickers if limit is None else tickers.orderBy("ticker").limit(limit)
 
 
 def plain_tickers(universe: DataFrame) -> DataFrame:

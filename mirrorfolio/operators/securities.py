@@ -80,14 +80,15 @@ def add_group_total(df: DataFrame, keys: list[str], value: str, total_name: str)
     return df.join(totals, keys, "left")
 
 
-def mapped_holdings(clean: DataFrame, eligible: DataFrame, smap: DataFrame) -> DataFrame:
-    """Clean holdings of eligible managers joined to common-stock tickers, weighted per filing.
+def mapped_holdings(clean: DataFrame, eligible: DataFrame | None, smap: DataFrame) -> DataFrame:
+    """Clean holdings of eligible managers (of all, if None) joined to common-stock tickers, weighted per filing.
 
     Holdings join on the raw CUSIP (lower-case or padded ones drop out); null tickers survive.
     ``equity_weight`` is the line's share of the manager-period's mapped common stock on any exchange.
     """
     common = smap.where(F.col("security_type") == COMMON_STOCK)
-    joined = clean.join(eligible, "cik", "left_semi").join(common, "cusip", "inner")
+    kept = clean if eligible is None else clean.join(eligible, "cik", "left_semi")
+    joined = kept.join(common, "cusip", "inner")
     keys = ["source_file", "cik", "periodofreport"]
     with_total = add_group_total(joined, keys, "value", "equity_portfolio_total")
     return with_total.select(

@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mirrorfolio.operators import ownership
+from mirrorfolio.operators import ownership, similarity
 from mirrorfolio.plans import jobs
 from mirrorfolio.plans.pipeline import Pipeline
 from mirrorfolio.session import ensure_checkpoint_dir
@@ -476,3 +476,14 @@ def value_unit_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def conditional_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranking universe from the full disclosed portfolios of all managers."""
     return Pipeline(spark, data_dir).conditional_universe
+
+
+def issuer_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers for holding lines without a usable cusip, found by similar issuer names."""
+    t = Pipeline(spark, data_dir).tables
+    return similarity.issuer_name_matches(similarity.unmapped_issuers(t.filing_lines, t.security_listings), t.security_listings)
+
+
+def manager_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most similar portfolios of each manager in every report period."""
+    return similarity.manager_overlap(Pipeline(spark, data_dir).reported_positions)

@@ -9,6 +9,7 @@ from itertools import pairwise
 import pytest
 
 from made_up_market import BAR, QUARTERS, SECURITIES, World
+from mirrorfolio.operators import prices, securities
 from mirrorfolio.plans.pipeline import Pipeline
 
 
@@ -104,6 +105,13 @@ def test_security_map(p, clean):
     same(p.ticker_universe, "ticker", {(s[0],) for c, s in SECURITIES.items() if c in known and s and s[0] and s[1] == "Common Stock"})
 
 
+def test_limited_universe_and_mapping_of_all_managers(p, clean):
+    same(prices.ticker_universe(p.security_map, limit=2), "ticker", [("AAA",), ("BB/B",)])
+    everyone = securities.mapped_holdings(p.clean_holdings, None, p.security_map)
+    stocks = {c for c, s in SECURITIES.items() if s and s[1] == "Common Stock"}
+    same(everyone, "cik cusip value", [(x["cik"], x["cusip"], x["value"]) for x in clean if x["cusip"] in stocks])
+
+
 def test_mapped_holdings_and_screen(p, clean, eligible, mapped):
     same(p.mapped_holdings, "source_file cik cusip value ticker exch_code equity_weight", [(x["file"], x["cik"], x["cusip"], x["value"], x["ticker"], x["exchange"], x["weight"]) for x in mapped])
     rows = []

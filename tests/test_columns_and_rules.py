@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mirrorfolio.functions import display
-from mirrorfolio.functions.columns import finite_or_null, normalize_ticker, parse_report_date
+from mirrorfolio.functions.columns import finite_or_null, flag, normalize_ticker, parse_report_date
 from mirrorfolio.operators import consensus, eligibility, filings, ranking, securities
 
 D = dt.date
@@ -32,6 +32,11 @@ def test_normalize_ticker_examples_and_idempotence(spark):
     assert got[None] == (None, None)
 
 
+def test_flags(spark):
+    raw = ["1", " true", "T", "y", "Yes ", "0", "no", "", "11", None]
+    assert [r.f for r in _one_column(spark, raw).select(flag("v").alias("f")).collect()] == [True] * 5 + [False] * 5
+
+
 def test_report_dates_parse_one_or_two_digit_days_in_any_case(spark):
     raw = ["31-MAR-2023", "1-mar-2023", "05-Jun-2019", "31-FEB-2023", "N/A", "", "2023-03-31", "31-MAR-23"]
     got = {r.v: r.d for r in _one_column(spark, raw).select("v", parse_report_date("v").alias("d")).collect()}
