@@ -52,8 +52,11 @@ REPORT_COLUMNS = {
 BATCH_BYTES = 8 << 20
 
 
-def list_archives(spark: SparkSession, root: str) -> DataFrame:
-    """Paths of every ``*.zip`` under ``root`` (recursively), one row each, without reading them."""
+def list_archives(spark: SparkSession, root: str | list[str]) -> DataFrame:
+    """Paths of every ``*.zip`` under ``root`` (recursively), one row each, without reading them.
+
+    ``root`` is a folder, an archive or a list of these, here and in the scans below.
+    """
     return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.zip")
@@ -128,7 +131,7 @@ def _scan_member(member: str, wanted: list[str]):
     return scan
 
 
-def scan_report_table(spark: SparkSession, root: str, table: str, with_source: bool | None = None) -> DataFrame:
+def scan_report_table(spark: SparkSession, root: str | list[str], table: str, with_source: bool | None = None) -> DataFrame:
     """One report table read from every archive under ``root``, typed like the landed table.
 
     ``source_file`` (the archive's file name) is kept for submissions, as in the landed layout;
@@ -148,6 +151,6 @@ def scan_report_table(spark: SparkSession, root: str, table: str, with_source: b
     return rows.select(*typed, *(["source_file"] if keep_source else []))
 
 
-def archive_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def archive_tables(spark: SparkSession, root: str | list[str]) -> dict[str, DataFrame]:
     """All four report tables read from the archives under ``root``."""
     return {table: scan_report_table(spark, root, table) for table in MEMBER_FILES}
