@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirrorfolio.functions.columns import strip_ws
+from mirrorfolio.functions.columns import safe_divide, strip_ws
 from mirrorfolio.operators.fundamentals import FUNDAMENTAL_COLUMNS
 
 RISK_FREE_RATE = 0.0375
 TRADING_DAYS = 252
+EXPOSURE_DAYS = 252  # days of one rolling regression
 METRICS = ["sharpe", "sortino", "cagr", "max_drawdown", "starting_capital", "ending_capital", "profit_to_drawdown"]
 
 
@@ -56,6 +57,29 @@ def rebase_benchmark(strategy: DataFrame, benchmark: DataFrame, scenarios: DataF
     )
 
 
+def rolling_market_exposure(compared: DataFrame, days: int = EXPOSURE_DAYS, risk_free: float = RISK_FREE_RATE) -> DataFrame:
+    """How strongly each strategy followed the benchmark over the last ``days`` days, for every day.
+
+    Regresses the strategy's daily excess returns on the benchmark's; alpha is a year's. Only days with
+    both returns count, and the first windows end once ``days`` of them exist. A series whose returns
+    differ by no more than rounding does not vary: beta, alpha or fit are then null.
+    """
+    by_day = Window.partitionBy("scenario_id").orderBy("date")
+    excess = lambda c: safe_divide(c, F.lag(c).over(by_day)) - 1 - risk_free / TRADING_DAYS
+    counting = compared.select("scenario_id", "date", excess("portfolio_value").alias("r"), excess("spy_portfolio_value").alias("s")) \
+        .where(F.col("r").isNotNull() & F.col("s").isNotNull())
+    w = by_day.rowsBetween(1 - days, 0)
+    varies = lambda c: F.max(c).over(w) - F.min(c).over(w) > 1e-12
+    together, var_r, var_s = F.covar_samp("r", "s").over(w), F.var_samp("r").over(w), F.var_samp("s").over(w)
+    beta = F.when(varies("s"), safe_divide(together, var_s))
+    windows = counting.select(
+        "scenario_id", "date", F.min("date").over(w).alias("window_start"), F.count(F.lit(1)).over(w).alias("n"), beta.alias("beta"),
+        F.avg("r").over(w).alias("mean_r"), F.avg("s").over(w).alias("mean_s"),
+        F.when(varies("r") & varies("s"), safe_divide(together * together, var_r * var_s)).alias("r_squared"))
+    alpha = (F.col("mean_r") - F.col("beta") * F.col("mean_s")) * TRADING_DAYS
+    return windows.where(F.col("n") == days).select("scenario_id", "date", "window_start", "beta", alpha.alias("alpha"), "r_squared")
+
+
 def _log_ratio(c, base):
     return F.when((c > 0) & (base > 0), F.log(c / base))
 

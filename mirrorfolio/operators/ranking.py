@@ -229,6 +229,11 @@ def drawdown_from_returns(returns: DataFrame, within: tuple[str, ...] = ()) -> D
     )
 
 
+def periods_per_year():
+    """Holding periods a year, from the columns of ``manager_performance``."""
+    return F.col("n_periods") / F.greatest(F.datediff("end_date", "start_date") / 365.25, F.lit(1e-9))
+
+
 def manager_performance(returns: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """Compounded, annualised and risk-adjusted performance of each manager's period returns.
 
@@ -251,7 +256,7 @@ def manager_performance(returns: DataFrame, within: tuple[str, ...] = ()) -> Dat
     ).where(F.col("n_periods") > 0)
     drawdowns = drawdown_from_returns(returns, within).groupBy(*manager).agg(F.min("drawdown").alias("max_drawdown"))
     years = F.greatest(F.datediff("end_date", "start_date") / 365.25, F.lit(1e-9))
-    ppy = F.col("n_periods") / F.col("_years")
+    ppy = periods_per_year()
     cagr = F.when(F.col("cumulative_return") > -1, F.pow(1 + F.col("cumulative_return"), 1 / F.col("_years")) - 1).otherwise(-1.0)
     std = F.col("std_period_return")
     return (

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirrorfolio.operators import corporate_actions, coverage, filings, known_reports, portfolio, ranking, value_units, walk_forward
+from mirrorfolio.operators import corporate_actions, coverage, filings, known_reports, manager_skill, portfolio, ranking, value_units, walk_forward
 from mirrorfolio.plans.pipeline import Pipeline
 from mirrorfolio.sources import sinks
 from mirrorfolio.sources.quote_downloads import scan_quote_downloads
@@ -219,6 +219,13 @@ def coverage_filtered_ranking_job(spark: SparkSession, data_dir: str, out_dir: s
     return ranking.coverage_filtered_ranking(p.period_returns, p.manager_leaderboard, filtered, min_coverage)
 
 
+def delay_cost_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write each disclosed portfolio's own and copied return; returns what copying cost per manager."""
+    p = Pipeline(spark, data_dir)
+    compared = manager_skill.own_and_copied_returns(p.period_returns, p.filing_positions, p.adjusted_prices)
+    return manager_skill.disclosure_delay_cost(sinks.write_table(compared, _out(out_dir, "own_and_copied_returns")))
+
+
 def cohort_extracts_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Write holdings and prices of each cohort as ordered extracts; returns their sizes."""
     p = Pipeline(spark, data_dir)

@@ -11,7 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mirrorfolio.operators import ownership, similarity
+from mirrorfolio.operators import capacity, manager_skill, ownership, performance, similarity
 from mirrorfolio.plans import jobs
 from mirrorfolio.plans.pipeline import Pipeline
 from mirrorfolio.session import ensure_checkpoint_dir
@@ -487,3 +487,30 @@ def issuer_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def manager_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most similar portfolios of each manager in every report period."""
     return similarity.manager_overlap(Pipeline(spark, data_dir).reported_positions)
+
+
+def rolling_market_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-year rolling beta, alpha and fit of each strategy against the benchmark."""
+    return performance.rolling_market_exposure(Pipeline(spark, data_dir).compare_to_benchmark)
+
+
+def ranking_uncertainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far luck could move each manager's Sharpe ratio and rank."""
+    p = Pipeline(spark, data_dir)
+    return manager_skill.ranking_uncertainty(p.period_returns, p.manager_performance, p.manager_leaderboard)
+
+
+def rank_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How managers move between performance fifths from one year to the next."""
+    return manager_skill.rank_persistence(Pipeline(spark, data_dir).period_returns)
+
+
+def disclosure_delay_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What copying each manager loses because holdings become public only weeks later."""
+    return jobs.delay_cost_job(spark, data_dir, fresh_folder(spark))
+
+
+def strategy_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much money each rebalance could carry within a tenth of the daily trading."""
+    p = Pipeline(spark, data_dir)
+    return capacity.strategy_capacity(p.ledger_view, p.trades_view, p.price_history)
