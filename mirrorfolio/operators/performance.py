@@ -63,7 +63,11 @@ def rolling_market_exposure(compared: DataFrame, days: int = EXPOSURE_DAYS, risk
     Regresses the strategy's daily excess returns on the benchmark's; alpha is a year's. Only days with
     both returns count, and the first windows end once ``days`` of them exist. A series whose returns
     differ by no more than rounding does not vary: beta, alpha or fit are then null.
+
+    The windows cost far more than their few rows suggest, so the scenarios are dealt out to all cores
+    instead of being packed into tasks by size.
     """
+    compared = compared.repartition(compared.sparkSession.sparkContext.defaultParallelism, "scenario_id")
     by_day = Window.partitionBy("scenario_id").orderBy("date")
     excess = lambda c: safe_divide(c, F.lag(c).over(by_day)) - 1 - risk_free / TRADING_DAYS
     counting = compared.select("scenario_id", "date", excess("portfolio_value").alias("r"), excess("spy_portfolio_value").alias("s")) \
