@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from mirrorfolio.llm.words import CodeIndex, Words, byte_texts, slices
 
 WINDOW_WORDS = 10
 BLOCK_WORDS = 2_000_000
+PLAIN_STEPS = 32
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
@@ -41,20 +42,66 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     return order
 
 
-def _common(a: np.ndarray, at_a: np.ndarray, b: np.ndarray, at_b: np.ndarray, most: np.ndarray) -> np.ndarray:
-    """Length of the common beginning of a[at_a:] and b[at_b:], at most ``most``, pairwise."""
+class Numbers:
+    """An array of numbers from 0 whose stretches can be compared in constant time.
+
+    Two stretches are taken as equal if their polynomials agree modulo two primes, computed from
+    prefix sums on first use.
+    """
+
+    PRIMES = ((2_147_483_647, 1_103_515_245), (2_147_483_629, 69_621))  # with the point of evaluation
+
+    def __init__(self, values: np.ndarray):
+        self.values = values
+
+    def __len__(self) -> int:
+        return len(self.values)
+
+    @cached_property
+    def _sums(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per prime, the powers of the point and the prefix sums of the polynomial."""
+        out = []
+        for prime, point in self.PRIMES:
+            powers = np.ones(1, np.int64)
+            while len(powers) <= len(self.values):
+                powers = np.r_[powers, powers * (powers[-1] * point % prime) % prime]
+            terms = (self.values + 1) * powers[: len(self.values)] % prime
+            out.append((powers, np.r_[0, np.cumsum(terms) % prime]))
+        return out
+
+    def same(self, at: np.ndarray, other: Numbers, at_other: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Whether the stretches of ``size`` numbers from ``at`` here and ``at_other`` there are equal, pairwise."""
+        equal = np.ones(len(at), bool)
+        for (prime, _), (powers, sums), (far_powers, far_sums) in zip(self.PRIMES, self._sums, other._sums):
+            here, there = (sums[at + size] - sums[at]) % prime, (far_sums[at_other + size] - far_sums[at_other]) % prime
+            equal &= here * far_powers[at_other] % prime == there * powers[at] % prime
+        return equal
+
+
+def common(a: Numbers, at_a: np.ndarray, b: Numbers, at_b: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Length of the common beginning of a[at_a:] and b[at_b:], at most ``most``, pairwise.
+
+    The first ``PLAIN_STEPS`` numbers are compared one by one, what is longer by bisection.
+    """
     size = np.zeros(len(at_a), np.int64)
-    open_ = np.flatnonzero(np.minimum(np.minimum(len(a) - at_a, len(b) - at_b), most) > 0)
-    while len(open_):
-        k = size[open_]
-        open_ = open_[a[at_a[open_] + k] == b[at_b[open_] + k]]
+    most = np.minimum(np.minimum(len(a) - at_a, len(b) - at_b), most)
+    open_ = np.flatnonzero(most > 0)
+    for step in range(PLAIN_STEPS):
+        open_ = open_[a.values[at_a[open_] + step] == b.values[at_b[open_] + step]]
         size[open_] += 1
-        k = size[open_]
-        open_ = open_[(k < most[open_]) & (at_a[open_] + k < len(a)) & (at_b[open_] + k < len(b))]
+        open_ = open_[most[open_] > step + 1]
+        if not len(open_):
+            return size
+    low, high, at_a, at_b = size[open_], most[open_], at_a[open_], at_b[open_]
+    while (low < high).any():
+        middle = (low + high + 1) // 2
+        equal = a.same(at_a, b, at_b, middle)
+        low, high = np.where(equal, middle, low), np.where(equal, high, middle - 1)
+    size[open_] = low
     return size
 
 
-def find(text: np.ndarray, order: np.ndarray, other: np.ndarray, at: np.ndarray, most: np.ndarray, after: bool) -> np.ndarray:
+def find(text: Numbers, order: np.ndarray, other: Numbers, at: np.ndarray, most: np.ndarray, after: bool) -> np.ndarray:
     """Binary search of ``other[at:at + most]`` among the sorted suffixes of ``text``.
 
     Returns the place of the first suffix that is not smaller, or with ``after`` of the first
@@ -65,10 +112,10 @@ def find(text: np.ndarray, order: np.ndarray, other: np.ndarray, at: np.ndarray,
     while (open_ := np.flatnonzero(low < high)).size:
         middle = (low[open_] + high[open_]) // 2
         start, query, size = order[middle], at[open_], most[open_]
-        same = _common(text, start, other, query, size)
+        same = common(text, start, other, query, size)
         ended = start + same >= len(text)
-        left = np.where(ended, -1, text[np.minimum(start + same, len(text) - 1)])
-        right = other[np.minimum(query + same, len(other) - 1)]
+        left = np.where(ended, -1, text.values[np.minimum(start + same, len(text) - 1)])
+        right = other.values[np.minimum(query + same, len(other) - 1)]
         smaller = np.where(same == size, after, left < right)
         low[open_] = np.where(smaller, middle + 1, low[open_])
         high[open_] = np.where(smaller, high[open_], middle)
@@ -87,15 +134,15 @@ class ItemWindows:
         known, numbers = np.unique(words.codes, return_inverse=True)
         self.known = CodeIndex(known)
         owner = np.repeat(np.arange(len(items)), counts)
-        self.text = np.zeros(len(numbers) + len(items), np.int64)
+        text = np.zeros(len(numbers) + len(items), np.int64)
         place = np.arange(len(numbers)) + owner
-        self.text[place] = numbers + 1
+        text[place] = numbers + 1
         sizes = np.minimum(counts, window)[owner]
         left = words.first[1:][owner] - np.arange(len(numbers))
         starts = np.flatnonzero(left >= sizes)
         starts, owner, sizes = place[starts], owner[starts], sizes[starts]
         keys: dict[bytes, int] = {}
-        group = np.array([keys.setdefault(self.text[s : s + n].tobytes(), len(keys)) for s, n in zip(starts, sizes)], np.int64)
+        group = np.array([keys.setdefault(text[s : s + n].tobytes(), len(keys)) for s, n in zip(starts, sizes)], np.int64)
         first = np.unique(group, return_index=True)[1]
         self.at, self.size = starts[first], sizes[first]
         ids = [item for item, _ in items]
@@ -103,7 +150,7 @@ class ItemWindows:
         for g, o in zip(group, owner):
             if ids[o] is not None:
                 self.items[g].add(ids[o])
-        self.order = suffix_array(self.text)
+        self.order, self.text = suffix_array(text), Numbers(text)
 
     def numbers(self, codes: np.ndarray) -> np.ndarray:
         """The words' numbers in ``text``, 0 for words of no item."""
@@ -127,8 +174,8 @@ class ItemWindows:
             runs = np.diff(np.r_[breaks, len(numbers)])
             kept = np.flatnonzero((runs >= self.size.min()) & (numbers[breaks] > 0))
             places = np.concatenate([np.r_[breaks[k] : breaks[k] + runs[k], -1] for k in kept] or [np.zeros(0, np.int64)])
-            text = np.where(places >= 0, numbers[places], 0) if len(places) else places
-            order = suffix_array(text)
+            text = Numbers(np.where(places >= 0, numbers[places], 0) if len(places) else places)
+            order = suffix_array(text.values)
             low = find(text, order, self.text, self.at, self.size, False)
             high = find(text, order, self.text, self.at, self.size, True)
             times = high - low
@@ -147,16 +194,16 @@ class ItemWindows:
             at = np.unique(at)
             most = np.full(len(at), len(self.text))
             near = find(self.text, self.order, text, at, most, False)
-            size = np.maximum(*(_common(text, at, self.text, self.order[np.clip(near + d, 0, len(self.order) - 1)], self._left(text, at)) for d in (-1, 0)))
+            size = np.maximum(*(common(text, at, self.text, self.order[np.clip(near + d, 0, len(self.order) - 1)], self._left(text, at)) for d in (-1, 0)))
             best = np.lexsort((places[at], -size, owner[places[at]]))
             who, first = np.unique(owner[places[at]][best], return_index=True)
             longest[who], longest_at[who] = size[best][first], places[at][best][first] - words.first[who]
         return zip(counts.tolist(), hits, found, longest.tolist(), longest_at.tolist())
 
     @staticmethod
-    def _left(text: np.ndarray, at: np.ndarray) -> np.ndarray:
+    def _left(text: Numbers, at: np.ndarray) -> np.ndarray:
         """Words from each position to the end of its stretch."""
-        ends = np.flatnonzero(text == 0)
+        ends = np.flatnonzero(text.values == 0)
         return ends[np.searchsorted(ends, at)] - at
 
 

@@ -10,6 +10,7 @@ the role of every block is known.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from zlib import crc32
@@ -42,6 +43,7 @@ class Blocks:
         self._paths: list[np.ndarray] = [np.zeros(PATH_CODES, np.float32)]
         known: dict[tuple[int, str, str], int] = {}
         stack: list[tuple[str, int]] = [("", 0)]
+        opened: Counter[str] = Counter()  # tags on the stack
         pieces: list[str] = []
         linked, in_link, at = 0, False, 0
 
@@ -66,18 +68,21 @@ class Blocks:
                 continue
             close_block()
             if markup[2]:
-                if any(name == tag for name, _ in stack):
-                    while stack.pop()[0] != tag:
-                        pass
+                while opened[tag]:
+                    last = stack.pop()[0]
+                    opened[last] -= 1
+                    if last == tag:
+                        break
             elif tag not in _EMPTY:
                 if tag in ("p", "li", "dt", "dd", "td", "tr") and stack[-1][0] == tag or tag != "p" and stack[-1][0] == "p":
-                    stack.pop()
+                    opened[stack.pop()[0]] -= 1
                 names = " ".join("".join(found) for found in _NAMES.findall(markup[4])).lower()
                 key = (stack[-1][1], tag, names)
                 if key not in known:
                     known[key] = len(self._paths)
                     self._paths.append(self._deeper(*key))
                 stack.append((tag, known[key]))
+                opened[tag] += 1
         if at < len(html):
             pieces.append(unescape(html[at:]))
         close_block()

@@ -28,7 +28,7 @@ WEAK_KINDS = ("identifier", "secret", "endpoint")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_IDENTIFIER = re.compile(r"""(?<![A-Za-z])(?:user(?:_?name)?|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@+-]{2,64})""", re.A | re.I)
+_IDENTIFIER = re.compile(r"""(?<![A-Za-z])(?:user(?:_?name)?|login|account|client_?id|key_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@+-]{2,})""", re.A | re.I)
 _ASSIGNED = re.compile(r"""(?:password|passwd|passphrase|(?<![A-Za-z])(?:pwd|pass)|secret|token|(?:api|access|account|private)[_-]?key)["']?\x20*[:=]\x20*(?:"[^"\n]+"|'[^'\n]+'|[^\s"'<>,;&]+)""", re.A | re.I)
 _LOGIN = re.compile(r"""://([^\s/:@"'<>]+):([^\s/"'<>]+)@""")
 _RANDOM = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
