@@ -1,14 +1,18 @@
 """Similarity joins: issuer names with listing names, and managers with each other.
 
-Comparing all pairs would grow with the square of the tables. Both joins use prefixes instead: the
-parts of every record (three-character pieces of a name, holdings of a report) are put in one
-order, rarest first. What lies behind a record's prefix is too little to reach the wanted
-similarity, so two records that reach it share a part of both prefixes. The most common parts
-hardly ever belong to a prefix. All candidates are then compared in full, so nothing is missed.
+Writing down all pairs that share something would grow with the square of the tables: many names
+share a piece, and nearly every manager holds the most common stocks. Both joins deal their records
+into blocks of bounded size and compare one block with another in a task. The task looks up who
+else has each part of a record (a three-character piece of a name, a stock of a report), adds up
+what is shared with every record of the other block, and returns only the most similar ones. Every
+pair is compared, so nothing is missed, and no pair is stored.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +23,8 @@ from mirrorfolio.session import materialize
 MIN_NAME_SIMILARITY = 0.6
 MIN_OVERLAP = 0.3
 MOST_SIMILAR = 10
+BLOCK = 1 << 14  # records of a block; the names asked for come in smaller ones, since they are compared one by one
+NAMES_ASKED = 1 << 11
 
 
 def comparable_name(c: str) -> Column:
@@ -27,21 +33,64 @@ def comparable_name(c: str) -> Column:
     return F.when(name != "", name)
 
 
-def _pieces(name: Column) -> Column:
-    """The distinct three-character pieces of a name between two spaces."""
-    padded = F.concat(F.lit(" "), name, F.lit(" "))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(padded) - 2), lambda at: F.substring(padded, at, F.lit(3))))
+def _compared(own: DataFrame, others: DataFrame, keys: list[str], tasks: int, compare: Callable, schema: str) -> DataFrame:
+    """What ``compare`` finds for each pair of blocks, named by ``keys`` on both sides."""
+    sides = [side.repartition(tasks, *keys).groupBy(*keys) for side in (own, others)]
+    return sides[0].cogroup(sides[1]).applyInPandas(compare, schema)
+
+
+def _block(name: str, n_blocks: int | Column) -> Column:
+    return F.pmod(F.xxhash64(name), n_blocks).cast("int")
+
+
+def _each(n_blocks: int | Column) -> Column:
+    """One row per block of the other side."""
+    return F.explode(F.sequence(F.lit(0), (F.lit(n_blocks) - 1).cast("int")))
 
 
 def unmapped_issuers(lines: DataFrame, listings: DataFrame) -> DataFrame:
     """Issuer names of the lines whose cusip gets no ticker: (issuer_name, n_lines)."""
     mapped = listings.select(F.col("cusip").alias("key"), resolve_listing()["ticker"].alias("ticker")).where(F.col("ticker").isNotNull())
+    spelled = lines.groupBy("cusip", "nameofissuer").agg(F.count("*").alias("n"))  # far fewer than lines
     return (
-        lines.select(clean_upper("cusip").alias("key"), comparable_name("nameofissuer").alias("issuer_name")).where(F.col("issuer_name").isNotNull())
-        .join(mapped, "key", "left_anti").groupBy("issuer_name").agg(F.count("*").alias("n_lines"))
+        spelled.select(clean_upper("cusip").alias("key"), comparable_name("nameofissuer").alias("issuer_name"), "n")
+        .where(F.when(F.col("issuer_name").isNotNull(), F.col("n")) > 0)  # with the count in it, the condition is not tried on every line
+        .join(mapped, "key", "left_anti").groupBy("issuer_name").agg(F.sum("n").alias("n_lines"))
     )
 
 
+def _nearest_names(min_similarity: float) -> Callable:
+    """Cogroup step: each issuer name with the names of the other block that are most similar to it."""
+
+    def pieces(name: str) -> set[str]:
+        return {f" {name} "[at : at + 3] for at in range(len(name))}
+
+    def compare(asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        import numpy as np
+
+        names, having = known["known"].to_numpy(), {}
+        sizes = np.zeros(len(names), "int64")
+        for place, name in enumerate(names):
+            parts = pieces(name)
+            sizes[place] = len(parts)
+            for piece in parts:
+                having.setdefault(piece, []).append(place)
+        having = {piece: np.array(places) for piece, places in having.items()}
+        found = []
+        for issuer in asked["issuer_name"]:
+            parts = pieces(issuer)
+            places = [having[piece] for piece in parts if piece in having]
+            if places:
+                shared = np.bincount(np.concatenate(places), minlength=len(names))
+                similarity = shared / (len(parts) + sizes - shared)
+                most = similarity.max()
+                if most >= min_similarity:
+                    found += [(issuer, names[place], most) for place in np.flatnonzero(similarity == most)]
+        return pd.DataFrame(found, columns=["issuer_name", "known", "similarity"])
+
+    return compare
+
+
 def issuer_name_matches(issuers: DataFrame, listings: DataFrame, min_similarity: float = MIN_NAME_SIMILARITY) -> DataFrame:
     """Each issuer name with the ticker of the listing whose name is most similar, if any reaches ``min_similarity``.
 
@@ -52,24 +101,13 @@ def issuer_name_matches(issuers: DataFrame, listings: DataFrame, min_similarity:
         listings.select(resolve_listing().alias("listing")).select("listing.ticker", F.col("listing.name").alias("listing_name"))
         .where(F.col("ticker").isNotNull()).distinct().withColumn("name", comparable_name("listing_name")).where(F.col("name").isNotNull())
     )
-    names = materialize(
-        issuers.select(F.col("issuer_name").alias("name"), F.lit(True).alias("asked")).union(listed.select("name", F.lit(False)).distinct())
-        .withColumn("pieces", _pieces(F.col("name")))
-    )
-    each = names.select("name", "asked", F.size("pieces").alias("size"), F.explode("pieces").alias("piece"))
-    common = each.groupBy("piece").agg(F.count("*").alias("n"))
-    # A pair this similar shares at least that part of the larger and so of each name's pieces.
-    prefix = F.col("size") - F.ceil(F.col("size") * min_similarity - 1e-9) + 1
-    leading = (
-        each.join(common, "piece").groupBy("name", "asked", "size").agg(F.sort_array(F.collect_list(F.struct("n", "piece"))).alias("ordered"))
-        .select("name", "asked", "size", F.explode(F.slice("ordered", F.lit(1), prefix.cast("int"))["piece"]).alias("piece"))
-    )
-    asked, known = (leading.where(F.col("asked") == side).select("piece", F.col("name").alias(name), F.col("size").alias(f"{name}_size")) for side, name in ((True, "issuer_name"), (False, "known")))
-    near_size = F.least("issuer_name_size", "known_size") >= min_similarity * F.greatest("issuer_name_size", "known_size") - 1e-9
-    pairs = asked.join(known, "piece").where(near_size).select("issuer_name", "known").distinct()
-    shared = F.size(F.array_intersect(_pieces(F.col("issuer_name")), _pieces(F.col("known"))))
-    either = F.size(F.array_union(_pieces(F.col("issuer_name")), _pieces(F.col("known"))))
-    similar = pairs.withColumn("similarity", shared / either).where(F.col("similarity") >= min_similarity)
+    listed, issuers = materialize(listed), materialize(issuers)
+    known = listed.select(F.col("name").alias("known")).distinct()
+    n_asked, n_known = issuers.count() // NAMES_ASKED + 1, known.count() // BLOCK + 1
+    similar = _compared(
+        issuers.select("issuer_name", _block("issuer_name", F.lit(n_asked)).alias("asked_block"), _each(n_known).alias("known_block")),
+        known.select("known", _each(n_asked).alias("asked_block"), _block("known", F.lit(n_known)).alias("known_block")),
+        ["asked_block", "known_block"], n_asked * n_known, _nearest_names(min_similarity), "issuer_name string, known string, similarity double")
     best = (
         similar.join(listed.withColumnRenamed("name", "known"), "known").groupBy("issuer_name")
         .agg(F.min(F.struct((-F.col("similarity")).alias("distance"), "ticker", "listing_name")).alias("best"))

@@ -58,3 +58,13 @@ def test_overlaps_equal_all_pairs(spark):
         want |= {(cik, period, other, rank, -o, n) for rank, (o, other, n) in enumerate(sorted(near)[:10], 1)}
     got = similarity.manager_overlap(ownership.reported_positions(clean)).collect()
     assert {tuple(r) for r in got} == want and len(want) > 200
+
+
+def test_names_compared_in_many_blocks(spark, monkeypatch):
+    names = [f"{a} {b}" for a in ("Alpha", "Alfa", "Beta", "Betta", "Gamma") for b in ("Inc", "Corp", "Holdings", "Hldgs")]
+    issuers = spark.createDataFrame([(n.upper(), 1) for n in names[::2]], "issuer_name string, n_lines bigint")
+    listings = spark.createDataFrame([(f"C{i}", f'{{"data":[{{"ticker":"T{i}","name":"{n}"}}]}}') for i, n in enumerate(names[::3])], "cusip string, response string")
+    whole = sorted(map(tuple, similarity.issuer_name_matches(issuers, listings).collect()))
+    monkeypatch.setattr(similarity, "BLOCK", 3)
+    monkeypatch.setattr(similarity, "NAMES_ASKED", 4)
+    assert sorted(map(tuple, similarity.issuer_name_matches(issuers, listings).collect())) == whole and any(row[2] for row in whole)
