@@ -115,6 +115,40 @@ def issuer_name_matches(issuers: DataFrame, listings: DataFrame, min_similarity:
     return issuers.join(best, "issuer_name", "left").select("issuer_name", "n_lines", "best.ticker", "best.listing_name", (-F.col("best.distance")).alias("similarity"))
 
 
+def _nearest_reports(min_overlap: float, most: int) -> Callable:
+    """Cogroup step: each report of one block with the ``most`` reports of the other that overlap it most."""
+
+    def compare(own: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        import numpy as np
+
+        columns = ["cik", "periodofreport", "other_cik", "overlap", "n_shared"]
+        if own.empty or others.empty:
+            return pd.DataFrame([], columns=columns)
+        place, ciks = pd.factorize(others["cik"], sort=True)
+        stock, stocks = pd.factorize(others["cusip"])
+        by_stock = np.argsort(stock, kind="stable")
+        ends = np.cumsum(np.bincount(stock, minlength=len(stocks)))[:-1]
+        holders, weights = np.split(place[by_stock], ends), np.split(others["weight"].to_numpy()[by_stock], ends)
+        held = [set() for _ in ciks]
+        for at, code in zip(place.tolist(), stock.tolist()):
+            held[at].add(code)
+        own = own.assign(stock=pd.Index(stocks).get_indexer(own["cusip"])).query("stock >= 0")
+        period, found = others["periodofreport"].iloc[0], []
+        for cik, report in own.groupby("cik")[["stock", "weight"]]:
+            codes, total = report["stock"].tolist(), np.zeros(len(ciks))
+            for code, weight in zip(codes, report["weight"].tolist()):
+                total[holders[code]] += np.minimum(weights[code], weight)
+            near = np.flatnonzero(total >= min_overlap - 1e-9)
+            overlap = np.floor(total[near] * 1e12 + 0.5) / 1e12
+            kept = (overlap >= min_overlap) & (overlap > 0) & (ciks[near] != cik)
+            near, overlap = near[kept], overlap[kept]
+            for at in np.lexsort((near, -overlap))[:most]:
+                found.append((cik, period, ciks[near[at]], overlap[at], len(held[near[at]].intersection(codes))))
+        return pd.DataFrame(found, columns=columns)
+
+    return compare
+
+
 def manager_overlap(positions: DataFrame, min_overlap: float = MIN_OVERLAP, most: int = MOST_SIMILAR) -> DataFrame:
     """The ``most`` managers whose portfolios are most like each manager's, per report period.
 
@@ -125,19 +159,15 @@ def manager_overlap(positions: DataFrame, min_overlap: float = MIN_OVERLAP, most
     held = positions.where(F.col("now") & (F.col("value") > 0)).select("cik", "periodofreport", "cusip", "value")
     totals = held.groupBy("cik", "periodofreport").agg(F.sum("value").alias("total"))
     weights = materialize(held.join(totals, ["cik", "periodofreport"]).select("cik", "periodofreport", "cusip", (F.col("value") / F.col("total")).alias("weight")))
-    holders = weights.groupBy("periodofreport", "cusip").agg(F.count("*").alias("holders"))
-    behind = Window.partitionBy("cik", "periodofreport").orderBy(F.desc("holders"), F.desc("cusip")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # The commonest holdings of a report are no prefix as long as their weights stay below the overlap asked for.
-    leading = weights.join(holders, ["periodofreport", "cusip"]).withColumn("behind", F.sum("weight").over(behind)).where(F.col("behind") >= min_overlap - 1e-9)
-    own, other = leading.select("periodofreport", "cusip", "cik"), leading.select("periodofreport", "cusip", F.col("cik").alias("other_cik"))
-    pairs = materialize(own.join(other, ["periodofreport", "cusip"]).where("cik < other_cik").select("periodofreport", "cik", "other_cik").distinct())
-    theirs = weights.select("periodofreport", "cusip", F.col("cik").alias("other_cik"), F.col("weight").alias("other_weight"))
-    compared = (
-        pairs.join(weights, ["periodofreport", "cik"]).join(theirs, ["periodofreport", "other_cik", "cusip"])
-        .groupBy("periodofreport", "cik", "other_cik")
-        .agg(F.round(F.sum(F.least("weight", "other_weight")), 12).alias("overlap"), F.count("*").alias("n_shared")).where(F.col("overlap") >= min_overlap)
-    )
-    both = compared.select("cik", "periodofreport", "other_cik", "overlap", "n_shared").union(compared.select("other_cik", "periodofreport", "cik", "overlap", "n_shared"))
+    blocks = materialize(totals.groupBy("periodofreport").agg((F.floor(F.count("*") / BLOCK) + 1).cast("int").alias("n_blocks")))
+    dealt = weights.join(blocks, "periodofreport")
+    tasks = blocks.agg(F.sum(F.col("n_blocks") * F.col("n_blocks"))).first()[0] or 1
+    block = _block("cik", F.col("n_blocks"))
+    both = _compared(
+        dealt.select("cik", "periodofreport", "cusip", "weight", block.alias("own_block"), _each(F.col("n_blocks")).alias("other_block")),
+        dealt.select(*[F.col(c).alias(c) for c in ("cik", "periodofreport", "cusip", "weight")], _each(F.col("n_blocks")).alias("own_block"), block.alias("other_block")),
+        ["periodofreport", "own_block", "other_block"], tasks, _nearest_reports(min_overlap, most),
+        "cik string, periodofreport date, other_cik string, overlap double, n_shared bigint")
     order = Window.partitionBy("cik", "periodofreport").orderBy(F.desc("overlap"), "other_cik")
     return (
         both.withColumn("rank", F.row_number().over(order).cast("bigint")).where(F.col("rank") <= most)

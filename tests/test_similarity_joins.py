@@ -68,3 +68,12 @@ def test_names_compared_in_many_blocks(spark, monkeypatch):
     monkeypatch.setattr(similarity, "BLOCK", 3)
     monkeypatch.setattr(similarity, "NAMES_ASKED", 4)
     assert sorted(map(tuple, similarity.issuer_name_matches(issuers, listings).collect())) == whole and any(row[2] for row in whole)
+
+
+def test_reports_compared_in_many_blocks(spark, monkeypatch):
+    day = dt.date(2020, 3, 31)
+    rows = [(f"m{m:02}", day, stock, value, True) for m in range(30) for stock, value in (("HOT", 50), (f"S{m % 4}", 30 + m), (f"R{m % 7}", 20))]
+    positions = spark.createDataFrame(rows, "cik string, periodofreport date, cusip string, value bigint, now boolean")
+    whole = sorted(map(tuple, similarity.manager_overlap(positions).collect()))
+    monkeypatch.setattr(similarity, "BLOCK", 8)
+    assert sorted(map(tuple, similarity.manager_overlap(positions).collect())) == whole and len(whole) == 300
