@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from mirrorfolio.functions.columns import clean_upper
 from mirrorfolio.operators.filings import clean_holdings
-from mirrorfolio.session import apply_settings
+from mirrorfolio.session import apply_settings, short_stage
 from mirrorfolio.sources.archives import archive_tables
 from mirrorfolio.sources.landed import REPORT_TABLES
 
@@ -90,8 +90,9 @@ def follow_archives(spark: SparkSession, landing: str, out_dir: str, archives_pe
         paths = {posixpath.basename(r.path): r.path for r in arrivals.select("path").sort("path").collect()}
         if paths:
             tables = archive_tables(spark, sorted(paths.values()))
-            arrived = latest_positions(clean_holdings(*[tables[name] for name in REPORT_TABLES]))
-            merge_positions(read_versions(spark, out, before=batch), arrived).write.mode("overwrite").parquet(f"{out}/holdings/version={batch}")
+            clean = clean_holdings(*[tables[name] for name in REPORT_TABLES]).select("cik", "cusip", *REPORT, "sshprnamt", "value")
+            with short_stage(clean) as lines, short_stage(latest_positions(lines)) as arrived:  # each archive is read once
+                merge_positions(read_versions(spark, out, before=batch), arrived).write.mode("overwrite").parquet(f"{out}/holdings/version={batch}")
 
     files = (spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
              .option("pathGlobFilter", "*.zip").option("recursiveFileLookup", "true"))

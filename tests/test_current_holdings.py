@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import zipfile
 
+from mirrorfolio.operators.filings import clean_holdings
+from mirrorfolio.sources.archives import archive_tables
+from mirrorfolio.sources.landed import REPORT_TABLES
 from mirrorfolio.streaming.current_holdings import current_holdings, follow_archives
 
 # All filings are made up: archive, manager, period, day filed, and cusips with their shares.
@@ -60,3 +63,11 @@ def test_resumed_runs_read_only_new_archives(spark, tmp_path):
     assert rows(current_holdings(spark, out)) == WANT
     deliver(landing / "again", "2023q2.zip")
     assert rows(follow_archives(spark, str(landing), out)) == WANT
+
+
+def test_archive_tables_are_not_taken_for_small_ones(spark, tmp_path):
+    for name in sorted({f[0] for f in FILINGS}):
+        deliver(tmp_path, name)
+    tables = archive_tables(spark, str(tmp_path))
+    plan = clean_holdings(*[tables[name] for name in REPORT_TABLES])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
