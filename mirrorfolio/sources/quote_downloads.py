@@ -19,23 +19,35 @@ from mirrorfolio.sources.archives import resolve_uri
 DOWNLOADS_PER_TASK = 16
 
 
+def _whole(column, type_):
+    """A table column as one array of the given type."""
+    return column.cast(type_).combine_chunks()
+
+
 def _melt(batches: Iterator) -> Iterator:
-    """``mapInArrow`` step: requests in, the bars of their downloads out, one batch per ticker."""
+    """``mapInArrow`` step: requests in, the bars of their downloads out, one batch per download."""
     import pyarrow as pa
     from pyarrow import parquet
 
     for requests in batches:
         for path, tickers in zip(requests.column("path").to_pylist(), requests.column("tickers").to_pylist()):
             filesystem, inner = resolve_uri(path)
-            wide = parquet.read_table(inner, filesystem=filesystem)
-            for ticker in tickers:
-                names = {field: f"{ticker} {field}" for field in BAR_VALUES}
-                if len(tickers) == 1:
-                    names = {field: name if name in wide.column_names else field for field, name in names.items()}
-                values = [wide.column(name).cast(pa.float64()) if name in wide.column_names else pa.nulls(len(wide), pa.float64()) for name in names.values()]
-                dates = wide.column("date").cast(pa.date32())
-                bars = pa.table([dates, pa.array([ticker] * len(wide), pa.string()), *values], names=["date", "ticker", *BAR_VALUES])
-                yield from bars.to_batches()
+            with filesystem.open_input_file(inner) as source:
+                wide = parquet.ParquetFile(source).read().combine_chunks()
+            place = {name: i for i, name in enumerate(wide.column_names)}
+            absent = pa.nulls(len(wide), pa.float64())
+
+            def values(ticker: str, field: str) -> pa.Array:
+                i = place.get(f"{ticker} {field}", place.get(field) if len(tickers) == 1 else None)
+                return absent if i is None else _whole(wide.column(i), pa.float64())
+
+            if len(wide) and tickers:
+                columns = [
+                    pa.concat_arrays([_whole(wide.column(place["date"]), pa.date32())] * len(tickers)),
+                    pa.concat_arrays([pa.repeat(pa.scalar(ticker, pa.string()), len(wide)) for ticker in tickers]),
+                    *[pa.concat_arrays([values(ticker, field) for ticker in tickers]) for field in BAR_VALUES],
+                ]
+                yield pa.RecordBatch.from_arrays(columns, names=["date", "ticker", *BAR_VALUES])
 
 
 def scan_quote_downloads(requests: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mirrorfolio.operators import prices
 from mirrorfolio.plans import jobs
+from mirrorfolio.sources import quote_downloads
 
 DAYS = [dt.date(2024, 5, 2), dt.date(2024, 5, 3)]
 
@@ -37,3 +38,13 @@ def test_downloads_become_bars_and_log_entries(spark, tmp_path):
 def test_plain_tickers_have_letters_only(spark):
     universe = spark.createDataFrame([(t,) for t in ("A", "ABCDE", "ABCDEF", "BRK-B", "A1", "")], "ticker string")
     assert sorted(r.ticker for r in prices.plain_tickers(universe).collect()) == ["A", "ABCDE"]
+
+
+def test_a_download_is_turned_into_bars_as_a_whole(tmp_path):
+    """Made-up quotes of three tickers come as one batch, not as one small batch per ticker."""
+    parquet.write_table(pa.table({"date": DAYS, "AA open": [1.0, 2.0], "BB open": [3.0, 4.0], "CC close": [5.0, 6.0]}), str(tmp_path / "a"))
+    requests = pa.RecordBatch.from_pylist([{"path": str(tmp_path / "a"), "tickers": ["AA", "BB", "CC"]}])
+    batch, = quote_downloads._melt(iter([requests]))
+    assert [(r["ticker"], r["date"], r["open"], r["close"]) for r in batch.to_pylist()] == [
+        ("AA", DAYS[0], 1.0, None), ("AA", DAYS[1], 2.0, None), ("BB", DAYS[0], 3.0, None), ("BB", DAYS[1], 4.0, None),
+        ("CC", DAYS[0], None, 5.0), ("CC", DAYS[1], None, 6.0)]
