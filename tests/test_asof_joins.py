@@ -54,3 +54,9 @@ def test_forward_and_backward_match_brute_force(spark, bars, probes):
         earlier = sorted((_day(bd), v) for bk, bd, v in bars if bk == k and _day(bd) <= d and v is not None)
         expect_backward[(k, d)] = earlier[-1][1] if earlier else None
     assert backward == expect_backward
+
+
+def test_the_greatest_of_several_bars_on_a_day_counts(spark):
+    b, p = _frames(spark, [("A", 5, 3.0), ("A", 5, 9.0), ("A", 5, 4.0), ("A", 6, 50.0)], [("A", 2), ("A", 5)])
+    found = asof_forward(p, b, "key", "probe_date", "bar_date", ["v"]).collect()
+    assert sorted((r.probe_date, r.bar_date, r.v) for r in found) == [(_day(2), _day(5), 9.0), (_day(5), _day(5), 9.0)]
