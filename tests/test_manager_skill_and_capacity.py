@@ -25,6 +25,10 @@ def p(spark, tmp_path_factory) -> Pipeline:
     return Pipeline(spark, folder)
 
 
+def test_screening_does_not_copy_the_mapped_holdings(p):
+    assert set(p.mapped_holdings.inputFiles()) <= set(p.screened_holdings.inputFiles())
+
+
 def test_rank_persistence(p):
     per_year = defaultdict(list)
     for r in p.period_returns.where("period_return IS NOT NULL").collect():
