@@ -140,6 +140,14 @@ def test_breadth_limit_is_strict(spark):
     assert got == {"keep": (399.5, True), "drop": (400.0, False)}
 
 
+def test_periods_are_ranked_in_several_tasks(spark):
+    quarters = [D(y, m, 30) for y in range(2010, 2020) for m in (6, 9)]
+    weights = spark.createDataFrame([(1, q, "AAA", 0.5) for q in quarters], "scenario_id bigint, periodofreport date, ticker string, agg_weight double")
+    scenarios = F.broadcast(spark.createDataFrame([(1, 3)], "scenario_id bigint, stocks_n int"))
+    top = consensus.top_stocks_per_quarter(scenarios, weights)
+    assert top.count() == len(quarters) and top.select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_top_n_ties_break_by_ticker_with_null_last(spark):
     weights = spark.createDataFrame([(1, D(2020, 3, 31), t, 0.3) for t in ("BBB", "AAA", None)],
                                     "scenario_id bigint, periodofreport date, ticker string, agg_weight double")
