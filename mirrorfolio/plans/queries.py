@@ -513,4 +513,4 @@ def disclosure_delay_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 def strategy_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much money each rebalance could carry within a tenth of the daily trading."""
     p = Pipeline(spark, data_dir)
-    return capacity.strategy_capacity(p.ledger_view, p.trades_view, p.price_history)
+    return capacity.strategy_capacity(p.ledger_view, p.trades_view, p.picked_history)

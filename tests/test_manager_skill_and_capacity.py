@@ -29,6 +29,12 @@ def test_screening_does_not_copy_the_mapped_holdings(p):
     assert set(p.mapped_holdings.inputFiles()) <= set(p.screened_holdings.inputFiles())
 
 
+def test_capacity_reads_the_bars_of_picked_stocks_only(p):
+    picked = {r.ticker for r in p.quarterly_picks.collect()}
+    of_picked = [r for r in p.price_history.collect() if r.ticker in picked]
+    assert sorted((r.ticker, r.date) for r in p.picked_history.collect()) == sorted((r.ticker, r.date) for r in of_picked)
+
+
 def test_rank_persistence(p):
     per_year = defaultdict(list)
     for r in p.period_returns.where("period_return IS NOT NULL").collect():
